@@ -63,7 +63,7 @@ def normalize_kyc(c: Column) -> Column:
 
 def parse_dates(c: Column, formats: list[str] = TXN_DATE_FORMATS) -> Column:
     """First layout that parses wins; impossible or unknown text gives NULL."""
-    return F.coalesce(*[F.try_to_date(c, F.lit(fmt)) for fmt in formats])
+    return F.coalesce(*[F.try_to_date(c, fmt) for fmt in formats])
 
 
 def parse_plain_decimal(c: Column) -> Column:
