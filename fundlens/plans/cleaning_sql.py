@@ -58,3 +58,5 @@ REFERENCE_TABLES_DEDUPE = "\nUNION ALL\n".join(
     _dedupe_counts(t)
     for t in ["fund_master", "portfolio_holdings", "house_aum", "sip_inflows", "category_inflows", "folio_counts"]
 )
+
+TRANSACTIONS_INCREMENTAL_UPSERT = CLEAN_TRANSACTIONS

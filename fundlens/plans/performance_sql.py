@@ -275,3 +275,9 @@ i AS (
 s AS (SELECT * FROM f UNION ALL SELECT * FROM i)
 SELECT series, date, v / first(v) OVER (PARTITION BY series ORDER BY date) * 100 AS rebased FROM s
 """
+
+REPORT_CSV_EXPORT = f"""
+SELECT 'fund_scorecard' AS report_name, (SELECT count(*) FROM ({FUND_SCORECARD}) a) AS rows_written
+UNION ALL SELECT 'alpha_beta_report', (SELECT count(*) FROM ({ALPHA_BETA_REPORT}) b)
+UNION ALL SELECT 'var_cvar_report', (SELECT count(*) FROM ({VAR_CVAR_REPORT}) c)
+"""

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the data-quality jobs, used by the tests."""
 
+from fundlens.sources.schemas import RAW_TABLES
+
 ENUM_VIOLATIONS = """
 SELECT 'transaction_type' AS column_name, transaction_type AS bad_value, count(*) AS row_count
 FROM investor_transactions
@@ -35,3 +37,23 @@ UNION ALL
 SELECT 'nav_history', 'nav_clash', amfi_code, date, count(*)
 FROM nav_history GROUP BY amfi_code, date HAVING count(DISTINCT nav) > 1
 """
+
+
+def _profile(table: str, schema) -> str:
+    parts = []
+    for field in schema.fields:
+        c = field.name
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+            f"'{field.dataType.simpleString()}' AS data_type, "
+            f"(SELECT count(*) FROM {table}) AS row_count, "
+            f"CAST({len(schema.fields)} AS INTEGER) AS column_count, "
+            f"(SELECT count(*) FROM {table} WHERE {c} IS NULL) AS null_count, "
+            f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) d) "
+            f"AS duplicate_rows"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Column types are those of the declared schemas, as Spark names them.
+RAW_DATASET_PROFILE = "\nUNION ALL\n".join(_profile(t, s) for t, s in RAW_TABLES.items())
