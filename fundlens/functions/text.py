@@ -61,9 +61,28 @@ def normalize_kyc(c: Column) -> Column:
     return out.otherwise(F.lit("Pending"))
 
 
+# Fixed-width layouts parsed by a shape check and a cast, which is cheaper
+# than a formatter that fails on every row of another layout.  Each maps a
+# layout to (shape pattern, expression rebuilding ISO text from the value).
+_FAST_LAYOUTS = {
+    "yyyy-MM-dd": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", lambda c: c),
+    "dd-MM-yyyy": (
+        r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$",
+        lambda c: F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 4, 2), F.lit("-"), F.substring(c, 1, 2)),
+    ),
+}
+
+
+def _parse_one(c: Column, fmt: str) -> Column:
+    if fmt in _FAST_LAYOUTS:
+        shape, iso = _FAST_LAYOUTS[fmt]
+        return F.when(c.rlike(shape), iso(c).try_cast("date"))
+    return F.try_to_date(c, fmt)
+
+
 def parse_dates(c: Column, formats: list[str] = TXN_DATE_FORMATS) -> Column:
     """First layout that parses wins; impossible or unknown text gives NULL."""
-    return F.coalesce(*[F.try_to_date(c, fmt) for fmt in formats])
+    return F.coalesce(*[_parse_one(c, fmt) for fmt in formats])
 
 
 def parse_plain_decimal(c: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.operators.quantiles import exact_group_quantiles
+from fundlens.session import materialize
 
 BUY_TYPES = ["SIP", "Lumpsum"]
 SELL_TYPE = "Redemption"
@@ -103,29 +104,29 @@ def sip_ticket_distribution(txns: DataFrame, accuracy: int = 100000) -> DataFram
 
     Quartiles are exact (interpolated) without buffering a group; whiskers
     and outliers come from one more aggregation against the per-group
-    fences.
+    fences.  The SIP amounts are checkpointed once because every pass
+    reads them.
     """
-    sips = txns.where((F.col("transaction_type") == SIP_TYPE) & F.col("age_group").isNotNull())
+    sips = materialize(
+        txns.where((F.col("transaction_type") == SIP_TYPE) & F.col("age_group").isNotNull()).select(
+            "age_group", "amount"
+        )
+    )
     q = exact_group_quantiles(
         sips, "age_group", "amount", [0.25, 0.5, 0.75], ["q1", "median", "q3"], accuracy
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
-    fenced = sips.select("age_group", "amount").join(q, "age_group")
+    fenced = sips.join(q, "age_group")
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
+    # A value below the lower whisker (the smallest value at or above the
+    # lower fence) is exactly a value below the fence, so outliers come from
+    # the same pass as the whiskers.
     whiskers = fenced.groupBy("age_group").agg(
         F.min(F.when(F.col("amount") >= lo_fence, F.col("amount"))).alias("lower_whisker"),
         F.max(F.when(F.col("amount") <= hi_fence, F.col("amount"))).alias("upper_whisker"),
+        F.count_if((F.col("amount") < lo_fence) | (F.col("amount") > hi_fence)).alias("outliers"),
     )
-    outliers = (
-        fenced.join(whiskers, "age_group")
-        .groupBy("age_group")
-        .agg(
-            F.count_if(
-                (F.col("amount") < F.col("lower_whisker")) | (F.col("amount") > F.col("upper_whisker"))
-            ).alias("outliers")
-        )
-    )
-    return q.join(whiskers, "age_group").join(outliers, "age_group").select(
+    return q.join(whiskers, "age_group").select(
         "age_group",
         F.col("n").alias("sip_rows"),
         "q1",

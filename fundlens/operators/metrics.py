@@ -185,29 +185,81 @@ def approx_var(returns: DataFrame, level: float = 0.95, accuracy: int = 10000) -
     )
 
 
+def _back(c: str, rows: int) -> Column:
+    """Value of running column ``c`` ``rows`` rows earlier in the fund (0 before the start)."""
+    return F.coalesce(F.lag(c, rows).over(_by_fund_date()), F.lit(0))
+
+
 def rolling_sharpe(returns: DataFrame, window: int = 90, rf: float = RF_DAILY) -> DataFrame:
-    """Sharpe over the trailing ``window`` rows, NULL until all are present."""
-    frame = _by_fund_date().rowsBetween(-(window - 1), 0)
-    n = F.count("daily_return").over(frame)
-    mean = F.avg("daily_return").over(frame)
-    sd = F.stddev_samp("daily_return").over(frame)
-    value = F.when((n == window) & (sd > 0), (mean - rf) / sd * SQRT_TD)
-    return returns.select("amfi_code", "date", value.alias("rolling_sharpe"))
+    """Sharpe over the trailing ``window`` rows, NULL until all are present.
+
+    Mean and sample variance come from trailing sums of r and r^2, each a
+    running sum minus its value ``window`` rows back: O(1) per row.
+    Returns that are exactly 0 (carried-forward days) keep the sums exact,
+    so a flat NAV gives a variance of exactly 0 and a NULL ratio.
+    """
+    w = _by_fund_date()
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    r = F.col("daily_return")
+    sums = returns.select(
+        "amfi_code",
+        "date",
+        F.count(r).over(running).alias("_n"),
+        F.sum(F.coalesce(r, F.lit(0.0))).over(running).alias("_s1"),
+        F.sum(F.coalesce(r * r, F.lit(0.0))).over(running).alias("_s2"),
+    )
+    trailing = sums.select(
+        "amfi_code",
+        "date",
+        (F.col("_n") - _back("_n", window)).alias("n"),
+        (F.col("_s1") - _back("_s1", window)).alias("s1"),
+        (F.col("_s2") - _back("_s2", window)).alias("s2"),
+    )
+    mean = F.col("s1") / window
+    var = F.greatest((F.col("s2") - F.col("s1") * F.col("s1") / window) / (window - 1), F.lit(0.0))
+    sd = F.sqrt(var)
+    value = F.when((F.col("n") == window) & (sd > 0), (mean - rf) / sd * SQRT_TD)
+    return trailing.select("amfi_code", "date", value.alias("rolling_sharpe"))
 
 
 def rolling_beta(aligned: DataFrame, window: int = 252, market: str = "nifty50_return") -> DataFrame:
     """OLS slope of fund on market return over the trailing ``window`` rows.
 
     NULL unless the frame holds ``window`` rows all with a market return, or
-    when the market return does not vary in the frame.
+    when the market return does not vary in the frame.  Co-moments come from
+    running sums minus their values ``window`` rows back (O(1) per row); a
+    market variance below 1e-12 of its mean square counts as no variation,
+    which absorbs the rounding left by the differences.
     """
-    frame = _by_fund_date().rowsBetween(-(window - 1), 0)
-    rows = F.count(F.lit(1)).over(frame)
-    with_m = F.count(market).over(frame)
-    var_m = F.var_pop(market).over(frame)
-    slope = F.regr_slope("daily_return", market).over(frame)
-    value = F.when((rows == window) & (with_m == window) & (var_m > 0), slope)
-    return aligned.select("amfi_code", "date", value.alias("beta_252"))
+    w = _by_fund_date()
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    x = F.col(market)
+    y = F.col("daily_return")
+    both = x.isNotNull() & y.isNotNull()
+    z = F.lit(0.0)
+    sums = aligned.select(
+        "amfi_code",
+        "date",
+        F.row_number().over(w).alias("_rows"),
+        F.count(x).over(running).alias("_nx"),
+        F.sum(F.when(both, x).otherwise(z)).over(running).alias("_sx"),
+        F.sum(F.when(both, y).otherwise(z)).over(running).alias("_sy"),
+        F.sum(F.when(both, x * x).otherwise(z)).over(running).alias("_sxx"),
+        F.sum(F.when(both, x * y).otherwise(z)).over(running).alias("_sxy"),
+    )
+    t = sums.select(
+        "amfi_code",
+        "date",
+        "_rows",
+        (F.col("_nx") - _back("_nx", window)).alias("nx"),
+        *[(F.col(f"_{c}") - _back(f"_{c}", window)).alias(c) for c in ["sx", "sy", "sxx", "sxy"]],
+    )
+    n = float(window)
+    var_x = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    varies = var_x > 1e-12 * F.col("sxx")
+    value = F.when((F.col("_rows") >= window) & (F.col("nx") == window) & varies, cov / var_x)
+    return t.select("amfi_code", "date", value.alias("beta_252"))
 
 
 def rolling_one_year_returns(filled: DataFrame, days: int = 365) -> DataFrame:

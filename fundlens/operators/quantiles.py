@@ -2,10 +2,10 @@
 
 ``percentile`` keeps every value of a group in one aggregation buffer, which
 fails when a group holds a large share of all rows.  Here a mergeable sketch
-(``percentile_approx``) first brackets each target rank; the exact pass then
-counts the rows below the bracket and sorts only the few rows inside it.
-Brackets that the sketch missed (it never should) fall back to the exact
-``percentile`` for just those groups.
+(``percentile_approx``) first brackets each target rank; one pass then counts
+the rows below each bracket, and only the few rows inside a bracket are
+sorted.  A bracket the sketch missed (it should not) is answered with the
+exact ``percentile`` for just that group.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.session import materialize
+
 
 def exact_group_quantiles(
     df: DataFrame,
@@ -24,87 +26,73 @@ def exact_group_quantiles(
 ) -> DataFrame:
     """Linearly interpolated quantiles per group (position p * (n - 1)).
 
-    Returns ``group``, ``n`` and one column per name in ``names``.
+    Returns ``group``, ``n`` and one column per name in ``names``.  The
+    sketch and the per-bracket counts are tiny (groups x probabilities) and
+    are materialised once; the rows are scanned twice more.
     """
     rows = df.where(F.col(value).isNotNull()).select(group, value)
-    slack = 4.0 / accuracy
+    slack = 3.0 / accuracy
     lo_p = [max(0.0, p - slack) for p in probs]
     hi_p = [min(1.0, p + slack) for p in probs]
+    m = len(probs)
     sketch = rows.groupBy(group).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(value, F.array(*[F.lit(p) for p in lo_p + hi_p]), accuracy).alias("_b"),
     )
-    m = len(probs)
-    targets = sketch.select(
-        group,
-        "n",
-        F.posexplode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(p).alias("p"),
-                        F.col("_b")[i].alias("lo"),
-                        F.col("_b")[m + i].alias("hi"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ).alias("i", "t"),
-    ).select(
-        group,
-        "n",
-        "i",
-        "t.p",
-        "t.lo",
-        "t.hi",
-        F.floor(F.col("t.p") * (F.col("n") - 1)).alias("k_lo"),
-        F.ceil(F.col("t.p") * (F.col("n") - 1)).alias("k_hi"),
+    bracket = F.array(
+        *[
+            F.struct(F.lit(i).alias("i"), F.lit(p).alias("p"), F.col("_b")[i].alias("lo"), F.col("_b")[m + i].alias("hi"))
+            for i, p in enumerate(probs)
+        ]
+    )
+    targets = materialize(
+        sketch.select(group, "n", F.explode(bracket).alias("t")).select(
+            group,
+            "n",
+            "t.i",
+            "t.p",
+            "t.lo",
+            "t.hi",
+            F.floor(F.col("t.p") * (F.col("n") - 1)).alias("k_lo"),
+            F.ceil(F.col("t.p") * (F.col("n") - 1)).alias("k_hi"),
+        )
     )
-    # Targets are one row per group and probability: small next to the rows.
-    joined = rows.join(targets, group)
+    joined = rows.join(targets.select(group, "i", "lo", "hi"), group)
+    inside = F.col(value).between(F.col("lo"), F.col("hi"))
     counts = joined.groupBy(group, "i").agg(
         F.count_if(F.col(value) < F.col("lo")).alias("below"),
-        F.count_if(F.col(value).between(F.col("lo"), F.col("hi"))).alias("inside"),
+        F.count_if(inside).alias("inside"),
     )
-    inside = joined.where(F.col(value).between(F.col("lo"), F.col("hi"))).withColumn(
-        "_r",
-        F.row_number().over(Window.partitionBy(group, "i").orderBy(value)) - 1,
-    )
-    chk = targets.join(counts, [group, "i"])
-    picked = inside.join(chk.select(group, "i", "below"), [group, "i"]).where(
-        (F.col("_r") == F.col("k_lo") - F.col("below")) | (F.col("_r") == F.col("k_hi") - F.col("below"))
+    chk = materialize(targets.join(counts, [group, "i"]))
+    hit = (F.col("below") <= F.col("k_lo")) & (F.col("below") + F.col("inside") >= F.col("k_hi") + 1)
+
+    ranked = (
+        joined.where(inside)
+        .select(group, "i", value)
+        .withColumn("_r", F.row_number().over(Window.partitionBy(group, "i").orderBy(value)) - 1)
+        .join(chk.where(hit).select(group, "i", "below", "k_lo", "k_hi"), [group, "i"])
+        .where((F.col("_r") == F.col("k_lo") - F.col("below")) | (F.col("_r") == F.col("k_hi") - F.col("below")))
     )
-    vals = picked.groupBy(group, "i").agg(
+    vals = ranked.groupBy(group, "i").agg(
         F.max_by(value, F.col("_r") == F.col("k_lo") - F.col("below")).alias("v_lo"),
         F.max_by(value, F.col("_r") == F.col("k_hi") - F.col("below")).alias("v_hi"),
     )
-    exact = (
-        chk.where(
-            (F.col("below") <= F.col("k_lo"))
-            & (F.col("below") + F.col("inside") >= F.col("k_hi") + 1)
-        )
-        .join(vals, [group, "i"])
-        .select(
-            group,
-            "n",
-            "i",
-            (
-                F.col("v_lo")
-                + (F.col("p") * (F.col("n") - 1) - F.col("k_lo")) * (F.col("v_hi") - F.col("v_lo"))
-            ).alias("q"),
-        )
-    )
-    missed = chk.where(
-        (F.col("below") > F.col("k_lo")) | (F.col("below") + F.col("inside") < F.col("k_hi") + 1)
-    ).select(group, "n", "i", "p")
-    fallback = (
-        rows.join(missed.select(group).distinct(), group, "left_semi")
-        .groupBy(group)
-        .agg(F.percentile(value, F.array(*[F.lit(p) for p in probs])).alias("_qs"))
-        .join(missed, group)
-        .select(group, "n", "i", F.col("_qs")[F.col("i")].alias("q"))
+    exact = chk.where(hit).join(vals, [group, "i"]).select(
+        group,
+        "n",
+        "i",
+        (F.col("v_lo") + (F.col("p") * (F.col("n") - 1) - F.col("k_lo")) * (F.col("v_hi") - F.col("v_lo"))).alias("q"),
     )
-    both = exact.unionByName(fallback)
-    return both.groupBy(group, "n").agg(
+    missed = chk.where(~hit).select(group, "n", "i")
+    if not missed.isEmpty():
+        fallback = (
+            rows.join(missed.select(group).distinct(), group, "left_semi")
+            .groupBy(group)
+            .agg(F.percentile(value, F.array(*[F.lit(p) for p in probs])).alias("_qs"))
+            .join(missed, group)
+            .select(group, "n", "i", F.col("_qs")[F.col("i")].alias("q"))
+        )
+        exact = exact.unionByName(fallback)
+    return exact.groupBy(group, "n").agg(
         *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(name) for i, name in enumerate(names)]
     )

@@ -17,26 +17,48 @@ from pyspark.sql import types as T
 VALUATION_DATE = "2026-12-31"
 RATE_LOW = -0.99
 RATE_HIGH = 10.0
-GRID_POINTS = 4000
+GRID_POINTS = 500
+
+
+def _bisect(npv, a: float, b: float, fa: float) -> float:
+    """Root of ``npv`` in [a, b] (opposite signs at the ends) by bisection."""
+    for _ in range(200):
+        mid = 0.5 * (a + b)
+        fm = npv(mid)
+        if fm == 0 or b - a < 1e-12:
+            return mid
+        if (fm > 0) == (fa > 0):
+            a, fa = mid, fm
+        else:
+            b = mid
+    return 0.5 * (a + b)
 
 
 def npv_root(times: np.ndarray, flows: np.ndarray, lo: float = RATE_LOW, hi: float = RATE_HIGH) -> float | None:
     """The unique rate in (lo, hi) where the discounted flows sum to zero.
 
-    Works in u = ln(1 + x).  The NPV is sampled on a fine grid; exactly one
-    sign change brackets the root, which bisection then pins down to
-    machine precision.  No sign change or several mean no root or several
-    roots, and the answer is None.
+    Works in u = ln(1 + x), where the NPV is a sum of exponentials.  If the
+    time-ordered flows change sign once, Descartes' rule of signs allows at
+    most one root, so opposite signs at the two ends decide it and bisection
+    finds it.  Otherwise the NPV is sampled on a fine grid: exactly one sign
+    change brackets the root; none or several mean no root or several, and
+    the answer is None.
     """
     if flows.size == 0 or not (np.any(flows > 0) and np.any(flows < 0)):
         return None
     u_lo, u_hi = np.log1p(lo), np.log1p(hi)
-    grid = np.linspace(u_lo, u_hi, GRID_POINTS + 1)[1:-1]
 
-    def npv(u):
-        return np.exp(-np.outer(np.atleast_1d(u), times)) @ flows
+    def npv(u: float) -> float:
+        return float(np.exp(-u * times) @ flows)
 
-    values = npv(grid)
+    nonzero = flows[flows != 0]
+    if np.count_nonzero(np.diff(np.sign(nonzero))) == 1:
+        f_lo, f_hi = npv(u_lo), npv(u_hi)
+        if f_lo == 0 or f_hi == 0 or (f_lo > 0) == (f_hi > 0):
+            return None
+        return float(np.expm1(_bisect(npv, u_lo, u_hi, f_lo)))
+    grid = np.linspace(u_lo, u_hi, GRID_POINTS + 1)[1:-1]
+    values = np.exp(-np.outer(grid, times)) @ flows
     signs = np.sign(values)
     nz = signs != 0
     if not nz.any():
@@ -50,18 +72,7 @@ def npv_root(times: np.ndarray, flows: np.ndarray, lo: float = RATE_LOW, hi: flo
         return float(np.expm1(grid[~nz][0]))
     idx = np.nonzero(nz)[0]
     a, b = grid[idx[changes[0]]], grid[idx[changes[0] + 1]]
-    fa = npv(a)[0]
-    for _ in range(200):
-        mid = 0.5 * (a + b)
-        fm = npv(mid)[0]
-        if fm == 0 or b - a < 1e-15:
-            a = b = mid
-            break
-        if np.sign(fm) == np.sign(fa):
-            a, fa = mid, fm
-        else:
-            b = mid
-    return float(np.expm1(0.5 * (a + b)))
+    return float(np.expm1(_bisect(npv, a, b, npv(a))))
 
 
 @F.pandas_udf(T.DoubleType())
@@ -92,7 +103,10 @@ def investor_xirr(txns: DataFrame, portfolio_value: DataFrame, valuation_date: s
         F.min("day").alias("start"),
         F.sort_array(F.collect_list(F.struct("day", "flow"))).alias("points"),
     )
-    prepared = per_investor.select(
+    # Spread the solver over every core: without an explicit partition count
+    # the small per-investor stage may be coalesced into a few tasks.
+    parallelism = txns.sparkSession.sparkContext.defaultParallelism * 2
+    prepared = per_investor.repartition(parallelism, "investor_id").select(
         "investor_id",
         "flows",
         F.transform("points", lambda p: F.datediff(p["day"], F.col("start")) / 365.0).alias("times"),

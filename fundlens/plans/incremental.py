@@ -1,10 +1,11 @@
 """Incremental load of cleaned transactions into a year-partitioned fact table.
 
 Transactions arrive in batches of ascending id ranges.  Each batch is
-upserted by transaction id: the year partitions it touches (the years of its
-rows and of the rows it replaces) are rebuilt from the table minus the
-replaced ids plus the batch, staged, and swapped in with dynamic partition
-overwrite, so untouched years are never rewritten.  A log of loaded batches
+upserted by transaction id.  New ids are appended to their year partitions.
+When a batch carries ids already in the table (a reload, or a replacement),
+the year partitions it touches are rebuilt from the table minus those ids
+plus the batch, staged, and swapped in with dynamic partition overwrite, so
+untouched years are never rewritten.  A log of loaded batches
 next to the data makes a restart skip finished batches and redo an
 interrupted one, which is safe because the upsert is idempotent.
 """
@@ -42,7 +43,7 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
-DEFAULT_BATCH_SPAN = 20000
+DEFAULT_BATCH_SPAN = 100000
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -60,24 +61,47 @@ def loaded_batches(spark: SparkSession, log_path: str) -> set[int]:
     return {r.batch for r in spark.read.schema(LOG_SCHEMA).parquet(log_path).select("batch").distinct().collect()}
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, table_path: str, staging_path: str) -> None:
-    """Upsert one batch of cleaned rows into the table by transaction id."""
+def upsert_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    table_path: str,
+    staging_path: str,
+    id_range: tuple[int, int] | None = None,
+) -> None:
+    """Upsert one batch of cleaned rows into the table by transaction id.
+
+    Only rows carrying one of the batch's ids can be replaced, and those ids
+    lie in the batch's own id range, so the lookup filters the table on that
+    range (pushed down to the Parquet row-group statistics).  A batch of new
+    ids is appended to its year partitions; only when some ids already exist
+    are the touched year partitions rebuilt and swapped in.
+    """
     rows = batch.withColumn("year", F.year("transaction_date"))
     if not _exists(spark, table_path):
         rows.write.mode("overwrite").partitionBy("year").parquet(table_path)
         return
+    # Clean the batch once: the id lookup and the write both read this copy.
+    rows.write.mode("overwrite").parquet(f"{staging_path}/rows")
+    rows = spark.read.parquet(f"{staging_path}/rows")
+    bounds = id_range or tuple(rows.agg(F.min("transaction_id"), F.max("transaction_id")).first())
+    if bounds[0] is None:
+        return
     table = spark.read.parquet(table_path)
     ids = rows.select("transaction_id").distinct()
-    replaced_years = table.join(ids, "transaction_id", "left_semi").select("year")
-    touched = rows.select("year").union(replaced_years).distinct()
+    in_range = table.where(F.col("transaction_id").between(bounds[0], bounds[1]))
+    replaced = in_range.join(ids, "transaction_id", "left_semi").select("year").distinct()
+    if replaced.isEmpty():
+        rows.select(*FACT_COLUMNS, "year").write.mode("append").partitionBy("year").parquet(table_path)
+        return
+    touched = rows.select("year").union(replaced).distinct()
     kept = (
         table.join(touched, table.year.eqNullSafe(touched.year), "left_semi")
         .join(ids, "transaction_id", "left_anti")
     )
     merged = kept.select(*FACT_COLUMNS, "year").unionByName(rows.select(*FACT_COLUMNS, "year"))
-    merged.write.mode("overwrite").partitionBy("year").parquet(staging_path)
+    merged.write.mode("overwrite").partitionBy("year").parquet(f"{staging_path}/merged")
     (
-        spark.read.parquet(staging_path)
+        spark.read.parquet(f"{staging_path}/merged")
         .select(*FACT_COLUMNS, "year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -108,7 +132,9 @@ def load_in_batches(
                 continue
             lo, hi = k * batch_span, (k + 1) * batch_span - 1
             batch = raw_txns.where(F.col("transaction_id").between(lo, hi))
-            upsert_batch(spark, clean_transaction_rows(dedupe_rows(batch)), table_path, f"{staging}/batch={k}")
+            upsert_batch(
+                spark, clean_transaction_rows(dedupe_rows(batch)), table_path, f"{staging}/batch={k}", (lo, hi)
+            )
             spark.createDataFrame([(k, lo, hi)], LOG_SCHEMA).write.mode("append").parquet(log_path)
     return spark.read.parquet(table_path).select(*FACT_COLUMNS)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -35,6 +35,19 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and continue from it.
+
+    For jobs that scan the same derived rows several times: the rows are
+    computed once, and a lost executor costs a re-read of a file split, not
+    a recompute.  (Parquet is far cheaper to write and read back than an
+    RDD checkpoint of the same rows.)
+    """
+    path = f"{shared_dir(df.sparkSession)}/fundlens/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/fundlens/{job}/{uuid.uuid4().hex}"
