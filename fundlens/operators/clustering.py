@@ -4,7 +4,7 @@ MLlib's k-means does the heavy lifting; a few Lloyd steps in DataFrame
 expressions then make the result a verified fixed point: every cluster is
 non-empty, each centroid is its members' mean, and every fund sits in a
 cluster with the nearest centroid.  Only the k centroids (k x features
-numbers) ever reach the driver.
+numbers) ever reach the Spark driver.
 """
 
 from __future__ import annotations

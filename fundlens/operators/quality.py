@@ -1,6 +1,6 @@
 """Data-quality checks: table profiles, enum checks and key checks.
 
-Every check is an aggregation; nothing is collected to the driver.
+Every check is an aggregation; nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations

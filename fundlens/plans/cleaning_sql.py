@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaning jobs, used by the tests."""
+"""Check SQL (DuckDB dialect) for the cleaning jobs, used by the tests."""
 
 from fundlens.plans.performance_sql import FILLED_NAV
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the investor jobs, used by the tests."""
+"""Check SQL (DuckDB dialect) for the investor jobs, used by the tests."""
 
 from fundlens.plans.cleaning_sql import CLEAN_TRANSACTIONS
 from fundlens.plans.performance_sql import FILLED_NAV

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the performance jobs.
+"""Check SQL (DuckDB dialect) for the performance jobs.
 
 Each constant states, in plain SQL over the raw tables, what the matching
 job in ``performance.py`` returns.  The test suite runs both and compares

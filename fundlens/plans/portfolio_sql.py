@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the portfolio jobs, used by the tests."""
+"""Check SQL (DuckDB dialect) for the portfolio jobs, used by the tests."""
 
 H = "(SELECT DISTINCT * FROM portfolio_holdings)"
 NAMES = "(SELECT DISTINCT amfi_code, scheme_name FROM fund_master)"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality jobs, used by the tests."""
+"""Check SQL (DuckDB dialect) for the data-quality jobs, used by the tests."""
 
 from fundlens.sources.schemas import RAW_TABLES
 

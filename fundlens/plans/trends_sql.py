@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the trend jobs, used by the tests."""
+"""Check SQL (DuckDB dialect) for the trend jobs, used by the tests."""
 
 from fundlens.plans.cleaning_sql import SCHEME_PERFORMANCE_CLEAN
 from fundlens.plans.performance_sql import FILLED_NAV, FUND_METRICS, OBSERVED_NAV

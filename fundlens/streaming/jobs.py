@@ -6,8 +6,7 @@ newly landed files: state and progress resume from the checkpoint.
 
 from __future__ import annotations
 
-import datetime as dt
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -199,54 +198,59 @@ SIP_ALERT_CHANGES = T.StructType(
     ]
 )
 
-_EPOCH = dt.date(1970, 1, 1)
-
-
-def _gaps(days: list[int], ids: list[int]) -> dict[int, tuple[int, int | None]]:
-    """Per id: its day and the gap to the previous SIP in (day, id) order."""
-    order = sorted(zip(days, ids))
-    out: dict[int, tuple[int, int | None]] = {}
-    prev = None
-    for day, tid in order:
-        out[tid] = (day, None if prev is None else day - prev)
-        prev = day
-    return out
+def _sorted_gaps(days: np.ndarray) -> np.ndarray:
+    """Gap to the previous SIP for days already in (day, id) order (NaN first)."""
+    gaps = np.full(days.shape, np.nan)
+    gaps[1:] = np.diff(days)
+    return gaps
 
 
 def _update_sip_state(key, batches, state):
     """Merge an investor's new SIP rows into its state and emit changed gaps.
 
-    Only rows that are new or whose gap changed (the successors of late
-    rows) are emitted, so a batch emits O(new rows), not the history.
+    The state holds the investor's SIP days and ids sorted by (day, id).
+    Only rows that are new or whose gap changed (the successor of a late
+    row) are emitted, so a batch emits O(new rows), not the history.
     """
     (investor_id,) = key
     if state.exists:
-        days, ids = state.get
-        days, ids = list(days), list(ids)
+        old_days, old_ids = (np.asarray(a, dtype=np.int64) for a in state.get)
     else:
-        days, ids = [], []
-    before = _gaps(days, ids)
-    known = set(ids)
-    for pdf in batches:
-        for tid, day in zip(pdf["transaction_id"].tolist(), pdf["day"].tolist()):
-            if tid not in known:
-                known.add(tid)
-                ids.append(int(tid))
-                days.append(int(day))
-    after = _gaps(days, ids)
-    state.update((days, ids))
-    changed = [tid for tid, v in after.items() if before.get(tid) != v]
-    if changed:
-        rows = {
-            "transaction_id": changed,
-            "investor_id": [investor_id] * len(changed),
-            "transaction_date": [_EPOCH + dt.timedelta(days=after[t][0]) for t in changed],
-            "gap_days": [after[t][1] for t in changed],
-            "is_alert": [after[t][1] is not None and after[t][1] > SIP_LAPSE_DAYS for t in changed],
+        old_days = old_ids = np.empty(0, dtype=np.int64)
+    new = pd.concat(list(batches), ignore_index=True)
+    new_ids = new["transaction_id"].to_numpy(dtype=np.int64)
+    new_days = new["day"].to_numpy(dtype=np.int64)
+    new_ids, first = np.unique(new_ids, return_index=True)
+    new_days = new_days[first]
+    fresh = ~np.isin(new_ids, old_ids)
+    days = np.concatenate([old_days, new_days[fresh]])
+    ids = np.concatenate([old_ids, new_ids[fresh]])
+    order = np.lexsort((ids, days))
+    days, ids = days[order], ids[order]
+    gaps = _sorted_gaps(days)
+    state.update((days.tolist(), ids.tolist()))
+    old_gap = dict(zip(old_ids.tolist(), _sorted_gaps(old_days).tolist()))
+    changed = np.fromiter(
+        (
+            tid not in old_gap or not (g == old_gap[tid] or (np.isnan(g) and np.isnan(old_gap[tid])))
+            for tid, g in zip(ids.tolist(), gaps.tolist())
+        ),
+        dtype=bool,
+        count=len(ids),
+    )
+    if not changed.any():
+        return
+    g = gaps[changed]
+    missing = np.isnan(g)
+    yield pd.DataFrame(
+        {
+            "transaction_id": ids[changed],
+            "investor_id": np.full(int(changed.sum()), investor_id, dtype=np.int64),
+            "transaction_date": days[changed].astype("datetime64[D]"),
+            "gap_days": pd.arrays.IntegerArray(np.where(missing, 0, g).astype(np.int32), missing),
+            "is_alert": ~missing & (g > SIP_LAPSE_DAYS),
         }
-        out = pd.DataFrame(rows)
-        out["gap_days"] = out["gap_days"].astype("Int32")
-        yield out
+    )
 
 
 def sip_lapse_alert_stream(

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final state of the streaming jobs.
+"""Check SQL (DuckDB dialect) for the final state of the streaming jobs.
 
 Each streaming result must equal the same computation done in one batch
 over the whole feed; these statements are that batch computation.
