@@ -337,3 +337,38 @@ def fund_house_monthly_flows(txns: DataFrame, master: DataFrame) -> DataFrame:
         (F.col("gross_inflow") - F.col("outflow")).alias("net_flow"),
         "investors",
     )
+
+
+def fund_flow_persistence(txns: DataFrame) -> DataFrame:
+    """How steadily money flows into each fund, month after month.
+
+    Per fund: months with dated transactions, months with a positive net
+    flow, their share, and the longest run of consecutive calendar months
+    with a positive net flow.  Runs are found as islands: for positive
+    months in order, month number minus position is constant within a run.
+    Works on the monthly aggregates (one row per fund and month), so the
+    windows never see raw transactions.
+    """
+    monthly = fund_monthly_net_flows(txns).select(
+        "amfi_code",
+        "month",
+        (F.col("net_flow") > 0).alias("positive"),
+    )
+    month_no = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int")
+    pos = monthly.where("positive").withColumn(
+        "_island",
+        month_no - F.row_number().over(Window.partitionBy("amfi_code").orderBy("month")),
+    )
+    runs = pos.groupBy("amfi_code", "_island").agg(F.count(F.lit(1)).alias("_run"))
+    longest = runs.groupBy("amfi_code").agg(F.max("_run").alias("longest_positive_run"))
+    counts = monthly.groupBy("amfi_code").agg(
+        F.count(F.lit(1)).alias("active_months"),
+        F.count_if("positive").alias("positive_months"),
+    )
+    return counts.join(longest, "amfi_code", "left").select(
+        "amfi_code",
+        "active_months",
+        "positive_months",
+        (F.col("positive_months") / F.col("active_months")).alias("positive_share"),
+        F.coalesce(F.col("longest_positive_run"), F.lit(0)).cast("bigint").alias("longest_positive_run"),
+    )

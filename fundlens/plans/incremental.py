@@ -17,6 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from fundlens.operators.cleaning import clean_transaction_rows, dedupe_rows
 from fundlens.plans import inputs
@@ -47,11 +48,14 @@ DEFAULT_BATCH_SPAN = 100000
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written at ``path`` (any file system)."""
     if "://" not in path:
         return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
 
 
 def loaded_batches(spark: SparkSession, log_path: str) -> set[int]:

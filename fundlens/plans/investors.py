@@ -83,3 +83,8 @@ def fund_monthly_net_flows(spark: SparkSession, source_dir: str) -> DataFrame:
 def fund_house_monthly_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Inflow, outflow, net flow and investors per fund house and month."""
     return inv.fund_house_monthly_flows(inputs.transactions(spark, source_dir), inputs.master(spark, source_dir))
+
+
+def fund_flow_persistence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of positive-flow months and the longest positive run per fund."""
+    return inv.fund_flow_persistence(inputs.transactions(spark, source_dir))

@@ -127,3 +127,21 @@ SELECT m.fund_house, strftime(t.transaction_date, '%Y-%m') AS month,
 FROM {T} t JOIN (SELECT DISTINCT amfi_code, fund_house FROM fund_master) m ON t.amfi_code = m.amfi_code
 WHERE t.transaction_date IS NOT NULL GROUP BY 1, 2
 """
+
+FUND_FLOW_PERSISTENCE = f"""
+WITH m AS (
+    SELECT amfi_code, month, net_flow > 0 AS positive,
+           CAST(substr(month, 1, 4) AS INTEGER) * 12 + CAST(substr(month, 6, 2) AS INTEGER) AS month_no
+    FROM ({FUND_MONTHLY_NET_FLOWS}) f
+),
+islands AS (
+    SELECT amfi_code, month_no - row_number() OVER (PARTITION BY amfi_code ORDER BY month) AS island
+    FROM m WHERE positive
+),
+runs AS (SELECT amfi_code, max(n) AS longest FROM (
+    SELECT amfi_code, island, count(*) AS n FROM islands GROUP BY 1, 2) r GROUP BY amfi_code)
+SELECT m.amfi_code, count(*) AS active_months, count(*) FILTER (WHERE positive) AS positive_months,
+       count(*) FILTER (WHERE positive) / count(*) AS positive_share,
+       CAST(coalesce(max(runs.longest), 0) AS BIGINT) AS longest_positive_run
+FROM m LEFT JOIN runs ON runs.amfi_code = m.amfi_code GROUP BY m.amfi_code
+"""
