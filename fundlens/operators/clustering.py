@@ -53,6 +53,10 @@ def style_clusters(metrics: DataFrame, k: int = 5, seed: int = 7, max_rounds: in
     complete = metrics.dropna(subset=STYLE_FEATURES)
     points = standardise(complete, STYLE_FEATURES).cache()
     zcols = [f"z_{f}" for f in STYLE_FEATURES]
+    if points.count() <= k:
+        # No more funds than clusters: each fund is its own cluster.
+        own = F.row_number().over(Window.orderBy("amfi_code")) - 1
+        return points.select("amfi_code", own.cast("int").alias("cluster"), F.lit(0.0).alias("distance"))
     vec = VectorAssembler(inputCols=zcols, outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
