@@ -63,11 +63,12 @@ def fund_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return inputs.fund_metrics(spark, source_dir)
 
 
-def alpha_beta_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Alpha, beta and tracking error per fund."""
-    return inputs.fund_metrics(spark, source_dir).select(
+def alpha_beta_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Alpha, beta and tracking error per fund, written as a report table."""
+    report = inputs.fund_metrics(spark, source_dir).select(
         "amfi_code", "scheme_name", "alpha", "beta", "tracking_error"
     )
+    return write_table(report, output_dir or run_dir(spark, "alpha_beta_report"))
 
 
 def metric_percentile_ranks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ MODULES = ["quality", "warehouse", "performance", "investors", "portfolio", "tre
 # Jobs that write before returning, and jobs that are Python by design.
 SKIP = {
     "fund_scorecard",
+    "alpha_beta_report",
     "var_cvar_report",
     "report_csv_export",
     "warehouse_full_refresh",
