@@ -57,20 +57,39 @@ def investor_cohorts(txns: DataFrame) -> DataFrame:
 def sip_gaps(txns: DataFrame, min_sips: int = 6) -> DataFrame:
     """Days since the investor's previous SIP, for investors with enough SIPs.
 
-    Rows are ordered by date then id; the count and the lag share one
-    shuffle by investor.
+    Rows are ordered by date then id.  The ordered window runs per investor
+    and month, so even an investor holding a large share of all rows is
+    spread over many tasks.  Each month's first row takes its predecessor
+    from a small per-(investor, month) table: the last SIP of the investor's
+    previous month with SIPs, and the investor's SIP count for the filter.
     """
-    sips = dated_sips(txns)
+    sips = dated_sips(txns).withColumn("_m", F.trunc("transaction_date", "month"))
+    in_month = Window.partitionBy("investor_id", "_m").orderBy("transaction_date", "transaction_id")
+    rows = sips.select(
+        "transaction_id",
+        "investor_id",
+        "transaction_date",
+        "_m",
+        F.lag("transaction_date").over(in_month).alias("_prev_in_month"),
+    )
+    months = sips.groupBy("investor_id", "_m").agg(
+        F.max("transaction_date").alias("_last"), F.count(F.lit(1)).alias("_n")
+    )
     by_investor = Window.partitionBy("investor_id")
-    ordered = by_investor.orderBy("transaction_date", "transaction_id")
-    out = sips.select(
+    carry = months.select(
+        "investor_id",
+        "_m",
+        F.lag("_last").over(by_investor.orderBy("_m")).alias("_prev_month_last"),
+        F.sum("_n").over(by_investor).alias("_sips"),
+    ).where(F.col("_sips") >= min_sips)
+    joined = rows.join(carry, ["investor_id", "_m"])
+    prev = F.coalesce(F.col("_prev_in_month"), F.col("_prev_month_last"))
+    return joined.select(
         "transaction_id",
         "investor_id",
         "transaction_date",
-        F.datediff("transaction_date", F.lag("transaction_date").over(ordered)).alias("gap_days"),
-        F.count(F.lit(1)).over(by_investor).alias("_n"),
+        F.datediff("transaction_date", prev).alias("gap_days"),
     )
-    return out.where(F.col("_n") >= min_sips).drop("_n")
 
 
 def sip_continuity(txns: DataFrame, max_gap: float = 35, min_sips: int = 6) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.session import materialize
+
 LAPSE_DAYS = 35
 FEATURES = ["gap_days", "mean_gap_3", "gap_sd", "late_share", "sip_number", "amount_ratio"]
 
@@ -84,7 +86,7 @@ def fit_lapse_model(examples: DataFrame, max_iter: int = 50):
 
 def lapse_propensity(txns: DataFrame, lapse_days: int = LAPSE_DAYS) -> DataFrame:
     """Lapse probability of every active SIP investor's next instalment."""
-    examples = instalment_features(txns, lapse_days).cache()
+    examples = materialize(instalment_features(txns, lapse_days))
     model = fit_lapse_model(examples)
     active = examples.where(F.col("is_latest") & F.col("label").isNull())
     scored = model.transform(active)
