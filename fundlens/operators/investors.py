@@ -196,18 +196,22 @@ def investor_positions(txns: DataFrame) -> DataFrame:
     )
 
 
-def latest_nav(filled: DataFrame) -> DataFrame:
-    """Each fund's NAV on its last filled day (one row per fund)."""
-    return filled.groupBy("amfi_code").agg(F.max_by("nav", "date").alias("latest_nav"))
+def latest_nav(nav: DataFrame) -> DataFrame:
+    """Each fund's NAV on its last date (one row per fund).
+
+    Calendar-filled and observed NAV give the same answer: filling stops at
+    the fund's last valid date.
+    """
+    return nav.groupBy("amfi_code").agg(F.max_by("nav", "date").alias("latest_nav"))
 
 
-def investor_portfolio_value(positions: DataFrame, filled: DataFrame) -> DataFrame:
+def investor_portfolio_value(positions: DataFrame, nav: DataFrame) -> DataFrame:
     """Market value at each fund's latest NAV and net money invested per investor.
 
     The latest-NAV table has one row per fund, so Spark broadcasts it when
     its measured size allows; otherwise AQE splits the hot fund's partition.
     """
-    priced = positions.join(latest_nav(filled), "amfi_code", "left")
+    priced = positions.join(latest_nav(nav), "amfi_code", "left")
     return priced.groupBy("investor_id").agg(
         F.coalesce(
             F.sum(F.when(F.col("latest_nav").isNotNull(), F.col("net_units") * F.col("latest_nav"))),

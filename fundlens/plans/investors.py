@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlens.operators import investors as inv
 from fundlens.operators.xirr import investor_xirr as solve_xirr
 from fundlens.plans import inputs
+from fundlens.session import materialize
 
 
 def investor_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,15 +45,25 @@ def investor_positions(spark: SparkSession, source_dir: str) -> DataFrame:
     return inv.investor_positions(inputs.transactions(spark, source_dir))
 
 
+def _portfolio_value(spark: SparkSession, source_dir: str, txns: DataFrame) -> DataFrame:
+    # The calendar fill ends on each fund's last valid date, so its latest
+    # filled NAV is the observed NAV of that date: no need to fill the days.
+    return inv.investor_portfolio_value(inv.investor_positions(txns), inputs.observed_nav(spark, source_dir))
+
+
 def investor_portfolio_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Market value at the latest NAV and net money invested per investor."""
-    positions = inv.investor_positions(inputs.transactions(spark, source_dir))
-    return inv.investor_portfolio_value(positions, inputs.filled_nav(spark, source_dir))
+    return _portfolio_value(spark, source_dir, inputs.transactions(spark, source_dir))
 
 
 def investor_xirr(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Money-weighted annual return per investor."""
-    return solve_xirr(inputs.transactions(spark, source_dir), investor_portfolio_value(spark, source_dir))
+    """Money-weighted annual return per investor.
+
+    The cleaned transactions feed both the cash flows and the positions, so
+    they are materialised once.
+    """
+    txns = materialize(inputs.transactions(spark, source_dir))
+    return solve_xirr(txns, _portfolio_value(spark, source_dir, txns))
 
 
 def sip_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
