@@ -16,7 +16,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from fundlens.operators.cleaning import clean_transaction_rows
 from fundlens.session import run_dir
 from fundlens.sources.payloads import flatten_nav_payload
-from fundlens.streaming.sinks import batch_writer, read_latest, run_to_end
+from fundlens.streaming.sinks import batch_writer, compact_change_log, read_latest, run_to_end
 from fundlens.streaming.sources import read_feed_stream, use_rocksdb_state
 
 # Lateness a day's totals must absorb: the promised 400 days plus a month
@@ -76,6 +76,7 @@ def transaction_stream_state_totals(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Running gross value and count of transactions per state."""
     use_rocksdb_state(spark)
@@ -94,6 +95,8 @@ def transaction_stream_state_totals(
         .start()
     )
     run_to_end(query)
+    if compact:
+        compact_change_log(spark, out, ["state"])
     return read_latest(spark, out, ["state"])
 
 
@@ -104,6 +107,7 @@ def transaction_stream_daily_fund_flows(
     checkpoint_dir: str | None = None,
     max_files_per_trigger: int | None = None,
     lateness_days: int = DAILY_FLOW_LATENESS_DAYS,
+    compact: bool = False,
 ) -> DataFrame:
     """Daily inflow and outflow per fund, corrected when late rows arrive.
 
@@ -135,6 +139,8 @@ def transaction_stream_daily_fund_flows(
         .start()
     )
     run_to_end(query)
+    if compact:
+        compact_change_log(spark, out, ["amfi_code", "event_time"])
     latest = read_latest(spark, out, ["amfi_code", "event_time"])
     return latest.select(
         "amfi_code",
@@ -151,6 +157,7 @@ def nav_payload_stream_merge(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Upsert streamed NAV payloads into a NAV table keyed by fund and date.
 
@@ -176,6 +183,8 @@ def nav_payload_stream_merge(
         .start()
     )
     run_to_end(query)
+    if compact:
+        compact_change_log(spark, out, ["scheme_code", "date"])
     return read_latest(spark, out, ["scheme_code", "date"])
 
 
@@ -259,6 +268,7 @@ def sip_lapse_alert_stream(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Alerts for SIPs more than 35 days after the investor's previous SIP.
 
@@ -293,5 +303,7 @@ def sip_lapse_alert_stream(
         .start()
     )
     run_to_end(query)
+    if compact:
+        compact_change_log(spark, out, ["transaction_id"])
     latest = read_latest(spark, out, ["transaction_id"])
     return latest.where("is_alert").select("transaction_id", "investor_id", "transaction_date", "gap_days")

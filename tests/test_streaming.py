@@ -78,3 +78,21 @@ def test_rerun_without_new_files_changes_nothing(spark, odd_dir):
     first = sorted(jobs.kyc_alert_stream(spark, landing, output_dir=out, checkpoint_dir=ckpt).collect())
     again = sorted(jobs.kyc_alert_stream(spark, landing, output_dir=out, checkpoint_dir=ckpt).collect())
     assert first == again
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["transaction_stream_state_totals", "transaction_stream_daily_fund_flows", "sip_lapse_alert_stream"],
+)
+def test_compacted_change_logs_read_the_same(spark, odd_dir, name):
+    work = tempfile.mkdtemp(prefix="stream-")
+    landing, out, ckpt = (os.path.join(work, d) for d in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    slices, resent = _transaction_slices(odd_dir, pieces=4)
+    job = getattr(jobs, name)
+    _land(slices[:2], landing, 0)
+    job(spark, landing, output_dir=out, checkpoint_dir=ckpt, max_files_per_trigger=1, compact=True)
+    assert os.path.isdir(os.path.join(out, "_compacted"))
+    _land(slices[2:] + [resent], landing, 2)
+    result = job(spark, landing, output_dir=out, checkpoint_dir=ckpt, max_files_per_trigger=1, compact=True)
+    assert_matches_sql(result, getattr(jobs_sql, name.upper()), odd_dir)
