@@ -32,3 +32,30 @@ def test_lapse_model_beats_chance_on_held_out_investors(spark, odd_dir):
     scored = model.transform(examples.where(held_out))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
     assert auc > 0.6
+
+
+def test_instalment_features_match_a_per_investor_recomputation(spark, odd_dir):
+    import pandas as pd
+
+    txns = transactions(spark, odd_dir)
+    got = instalment_features(txns).toPandas().set_index("transaction_id")
+    sips = (
+        txns.where("transaction_type = 'SIP' AND transaction_date IS NOT NULL")
+        .select("investor_id", "transaction_id", "transaction_date")
+        .toPandas()
+        .sort_values(["investor_id", "transaction_date", "transaction_id"])
+    )
+    day = pd.to_datetime(sips["transaction_date"])
+    grouped = sips.groupby("investor_id")
+    sips["gap"] = day.groupby(sips["investor_id"]).diff().dt.days
+    sips["n"] = grouped.cumcount() + 1
+    sips["prev_gap"] = sips.groupby("investor_id")["gap"].shift(1)
+    sips["mean_gap"] = sips.groupby("investor_id")["gap"].transform(lambda g: g.expanding().mean())
+    sips["sd"] = sips.groupby("investor_id")["gap"].transform(lambda g: g.expanding().std())
+    joined = sips.set_index("transaction_id").join(got, rsuffix="_got")
+    assert len(joined) == len(got)
+    assert np.allclose(joined["gap"].fillna(0), joined["gap_days"])
+    assert (joined["n"] == joined["sip_number"]).all()
+    assert np.allclose(joined["prev_gap"].fillna(0), joined["prev_gap_got"])
+    assert np.allclose(joined["mean_gap"].fillna(0), joined["mean_gap_got"])
+    assert np.allclose(joined["sd"].fillna(0), joined["gap_sd"], atol=1e-6)
