@@ -395,3 +395,29 @@ def fund_flow_persistence(txns: DataFrame) -> DataFrame:
         (F.col("positive_months") / F.col("active_months")).alias("positive_share"),
         F.coalesce(F.col("longest_positive_run"), F.lit(0)).cast("bigint").alias("longest_positive_run"),
     )
+
+
+def investor_churn(txns: DataFrame, master: DataFrame) -> DataFrame:
+    """Investors who emptied a holding, per fund house and month.
+
+    A churn event is a month in which an investor's running net units in a
+    fund (purchases minus redemptions, NULL units as 0) end at or below
+    zero after ending above zero in their previous month with activity in
+    that fund.  Units are summed per (investor, fund, month) first, so the
+    running window sees one row per month of a holding.
+    """
+    dated = txns.where(F.col("transaction_date").isNotNull())
+    units = F.coalesce(F.col("units"), F.lit(0.0))
+    signed = F.when(_is_sell(), -units).otherwise(units)
+    monthly = dated.groupBy("investor_id", "amfi_code", _month().alias("month")).agg(F.sum(signed).alias("_delta"))
+    w = Window.partitionBy("investor_id", "amfi_code").orderBy("month")
+    held = monthly.withColumn(
+        "_units", F.sum("_delta").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("_prev_units", F.lag("_units").over(w))
+    churned = held.where((F.col("_units") <= 0) & (F.col("_prev_units") > 0))
+    houses = master.select("amfi_code", "fund_house").distinct()
+    return (
+        churned.join(houses, "amfi_code")
+        .groupBy("fund_house", "month")
+        .agg(F.count_distinct("investor_id").alias("churned_investors"))
+    )

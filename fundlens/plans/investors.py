@@ -99,3 +99,8 @@ def fund_house_monthly_flows(spark: SparkSession, source_dir: str) -> DataFrame:
 def fund_flow_persistence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of positive-flow months and the longest positive run per fund."""
     return inv.fund_flow_persistence(inputs.transactions(spark, source_dir))
+
+
+def investor_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Investors who emptied a holding, per fund house and month."""
+    return inv.investor_churn(inputs.transactions(spark, source_dir), inputs.master(spark, source_dir))

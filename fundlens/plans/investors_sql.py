@@ -145,3 +145,22 @@ SELECT m.amfi_code, count(*) AS active_months, count(*) FILTER (WHERE positive)
        CAST(coalesce(max(runs.longest), 0) AS BIGINT) AS longest_positive_run
 FROM m LEFT JOIN runs ON runs.amfi_code = m.amfi_code GROUP BY m.amfi_code
 """
+
+INVESTOR_CHURN = f"""
+WITH m AS (
+    SELECT investor_id, amfi_code, strftime(transaction_date, '%Y-%m') AS month,
+           sum(CASE WHEN transaction_type = 'Redemption' THEN -coalesce(units, 0) ELSE coalesce(units, 0) END)
+               AS delta
+    FROM {T} c WHERE transaction_date IS NOT NULL GROUP BY 1, 2, 3
+),
+h AS (
+    SELECT *, sum(delta) OVER (PARTITION BY investor_id, amfi_code ORDER BY month
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS held
+    FROM m
+),
+p AS (SELECT *, lag(held) OVER (PARTITION BY investor_id, amfi_code ORDER BY month) AS prev_held FROM h)
+SELECT f.fund_house, p.month, count(DISTINCT p.investor_id) AS churned_investors
+FROM p JOIN (SELECT DISTINCT amfi_code, fund_house FROM fund_master) f ON p.amfi_code = f.amfi_code
+WHERE p.held <= 0 AND p.prev_held > 0
+GROUP BY 1, 2
+"""
