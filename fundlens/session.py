@@ -29,8 +29,7 @@ def shared_dir(spark: SparkSession) -> str:
 
         path = tempfile.mkdtemp(prefix="fundlens-")
         spark.sparkContext.setCheckpointDir(path)
-        spark.conf.set("spark.checkpoint.dir", path)
-    if "://" not in path:
+    if ":/" not in path:
         path = os.path.abspath(path)
     return path.rstrip("/")
 
