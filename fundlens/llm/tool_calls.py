@@ -81,7 +81,9 @@ def format_tool_chats(turns: DataFrame, schemas: DataFrame) -> DataFrame:
     """
     turns = turns.select(F.col("conv_id").alias("conv"), F.col("turn").cast("long").alias("turn"), "role", F.col("text").cast("string").alias("text"))
     turns = turns.where("conv is not null").distinct()
-    parsed = F.when(F.ltrim("text").startswith("{"), F.expr("try_parse_json(text)"))
+    parsed = F.when(F.ltrim("text").startswith("{"), F.expr("try_parse_json('[' || text || ']')"))
+    # Inside brackets, text after the JSON makes it invalid, and a second value shows.
+    parsed = F.when(F.try_variant_get(parsed, "$[1]", "string").isNull(), F.try_variant_get(parsed, "$[0]", "variant"))
     turns = turns.withColumn("body", F.when(F.col("role").isin("assistant", "tool"), parsed))
     turns = turns.withColumn("calls", F.when(F.col("role") == "assistant", F.expr(f"try_variant_get(body, '$.tool_calls', '{_CALLS}')")))
     answer = F.when(F.col("role") == "tool", F.expr("try_variant_get(body, '$.tool_call_id', 'string')"))
