@@ -1,27 +1,26 @@
 """Incremental load of cleaned transactions into a year-partitioned fact table.
 
-Transactions arrive in batches of ascending id ranges.  Each batch is
-upserted by transaction id.  New ids are appended to their year partitions.
-When a batch carries ids already in the table (a reload, or a replacement),
-the year partitions it touches are rebuilt from the table minus those ids
-plus the batch, staged, and swapped in with dynamic partition overwrite, so
-untouched years are never rewritten.  A log of loaded batches
-next to the data makes a restart skip finished batches and redo an
-interrupted one, which is safe because the upsert is idempotent.
+Transaction ids are assigned on arrival, so a run loads everything after the
+last id that the log names, as one batch, and then logs the new last id.  Each
+batch is upserted by id: new ids are appended to their year partitions, and
+where ids are known already, the partitions touched are rebuilt in a staging
+folder and swapped in.
+
+A stopped run can be repeated.  Ids that it had written are known and replaced,
+and a swap that began is logged before it starts, so the next run finishes it
+from the staged copy before it does anything else.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from fundlens.operators.cleaning import clean_transaction_rows, dedupe_rows
 from fundlens.plans import inputs
-from fundlens.session import run_dir
+from fundlens.session import run_dir, table_exists
 
 FACT_COLUMNS = [
     "transaction_id",
@@ -36,119 +35,93 @@ FACT_COLUMNS = [
     "age_group",
 ]
 
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("batch", T.LongType()),
-        T.StructField("first_id", T.LongType()),
-        T.StructField("last_id", T.LongType()),
-    ]
-)
-
-DEFAULT_BATCH_SPAN = 100000
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at ``path`` (any file system)."""
-    if "://" not in path:
-        return os.path.exists(path)
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
-
-
-def loaded_batches(spark: SparkSession, log_path: str) -> set[int]:
-    """Batch numbers already committed to the table (a short list)."""
-    if not _exists(spark, log_path):
-        return set()
-    return {r.batch for r in spark.read.schema(LOG_SCHEMA).parquet(log_path).select("batch").distinct().collect()}
-
-
-def upsert_batch(
-    spark: SparkSession,
-    batch: DataFrame,
-    table_path: str,
-    staging_path: str,
-    id_range: tuple[int, int] | None = None,
-) -> None:
+LOG_SCHEMA = "event string, last_id long, staged string"
+
+
+def _log_path(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}_load_log"
+
+
+def _write_log(spark: SparkSession, table_path: str, event: str, last_id: int | None = None, staged: str | None = None) -> None:
+    spark.createDataFrame([(event, last_id, staged)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(table_path))
+
+
+def last_loaded_id(spark: SparkSession, table_path: str) -> int | None:
+    """The highest transaction id of the feed that a finished run has loaded."""
+    if not table_exists(spark, _log_path(table_path)):
+        return None
+    return spark.read.schema(LOG_SCHEMA).parquet(_log_path(table_path)).where("event = 'loaded'").agg(F.max("last_id")).first()[0]
+
+
+def _swap_in(spark: SparkSession, table_path: str, staged: str) -> None:
+    """Replace the staged year partitions; a year that lost its last row becomes empty."""
+    rows = spark.read.parquet(f"{staged}/rows")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(table_path)
+    emptied = spark.read.parquet(f"{staged}/years").join(rows.select("year").distinct(), F.expr("touched <=> year"), "left_anti")
+    for (year,) in emptied.collect():  # a few calendar years
+        folder = "__HIVE_DEFAULT_PARTITION__" if year is None else year
+        rows.drop("year").limit(0).write.mode("overwrite").parquet(f"{table_path}/year={folder}")
+    _write_log(spark, table_path, "swapped", staged=staged)
+
+
+def finish_swap(spark: SparkSession, table_path: str) -> None:
+    """Repeat a swap of partitions that was stopped half-way, if there is one."""
+    if table_exists(spark, _log_path(table_path)):
+        log = spark.read.schema(LOG_SCHEMA).parquet(_log_path(table_path))
+        done = log.where("event = 'swapped'").select("staged")
+        for (staged,) in log.where("event = 'swap'").join(done, "staged", "left_anti").select("staged").collect():
+            _swap_in(spark, table_path, staged)  # at most one: no run goes on before it is finished
+
+
+def upsert_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
     """Upsert one batch of cleaned rows into the table by transaction id.
 
-    Only rows carrying one of the batch's ids can be replaced, and those ids
-    lie in the batch's own id range, so the lookup filters the table on that
-    range (pushed down to the Parquet row-group statistics).  A batch of new
-    ids is appended to its year partitions; only when some ids already exist
-    are the touched year partitions rebuilt and swapped in.
+    Only rows with one of the batch's ids can be replaced, and those lie in the
+    batch's own id range, so the lookup filters the table on that range.
     """
-    rows = batch.withColumn("year", F.year("transaction_date"))
-    if not _exists(spark, table_path):
+    finish_swap(spark, table_path)
+    staged = f"{table_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    # Clean the batch once: the lookup and the writes all read this copy.
+    batch.select(*FACT_COLUMNS, F.year("transaction_date").alias("year")).write.parquet(f"{staged}/batch")
+    rows = spark.read.parquet(f"{staged}/batch")
+    if not table_exists(spark, table_path):
         rows.write.mode("overwrite").partitionBy("year").parquet(table_path)
         return
-    # Clean the batch once: the id lookup and the write both read this copy.
-    rows.write.mode("overwrite").parquet(f"{staging_path}/rows")
-    rows = spark.read.parquet(f"{staging_path}/rows")
-    bounds = id_range or tuple(rows.agg(F.min("transaction_id"), F.max("transaction_id")).first())
-    if bounds[0] is None:
+    low, high = rows.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+    if low is None:
         return
-    table = spark.read.parquet(table_path)
+    table = spark.read.parquet(table_path).select(*FACT_COLUMNS, "year")
     ids = rows.select("transaction_id").distinct()
-    in_range = table.where(F.col("transaction_id").between(bounds[0], bounds[1]))
-    replaced = in_range.join(ids, "transaction_id", "left_semi").select("year").distinct()
-    if replaced.isEmpty():
-        rows.select(*FACT_COLUMNS, "year").write.mode("append").partitionBy("year").parquet(table_path)
+    known = table.where(F.col("transaction_id").between(low, high)).join(ids, "transaction_id", "left_semi").select("year").distinct()
+    if known.isEmpty():
+        rows.write.mode("append").partitionBy("year").parquet(table_path)
         return
-    touched = rows.select("year").union(replaced).distinct()
-    kept = (
-        table.join(touched, table.year.eqNullSafe(touched.year), "left_semi")
-        .join(ids, "transaction_id", "left_anti")
-    )
-    merged = kept.select(*FACT_COLUMNS, "year").unionByName(rows.select(*FACT_COLUMNS, "year"))
-    merged.write.mode("overwrite").partitionBy("year").parquet(f"{staging_path}/merged")
-    (
-        spark.read.parquet(f"{staging_path}/merged")
-        .select(*FACT_COLUMNS, "year")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(table_path)
-    )
-
-
-def load_in_batches(
-    spark: SparkSession,
-    raw_txns: DataFrame,
-    table_path: str,
-    batch_span: int = DEFAULT_BATCH_SPAN,
-) -> DataFrame:
-    """Load raw transactions batch by batch (ids ``[k * span, (k + 1) * span)``).
-
-    Batch boundaries are fixed multiples of ``batch_span``, so they do not
-    move when more data lands.  Returns the final table without its
-    partition column.
+    known.union(rows.select("year")).distinct().withColumnRenamed("year", "touched").write.parquet(f"{staged}/years")
+    years = spark.read.parquet(f"{staged}/years")
+    kept = table.join(years, F.expr("year <=> touched"), "left_semi").join(ids, "transaction_id", "left_anti")
+    kept.select(*FACT_COLUMNS, "year").unionByName(rows).write.parquet(f"{staged}/rows")
+    _write_log(spark, table_path, "swap", staged=staged)
+    _swap_in(spark, table_path, staged)
+
+
+def load_new_transactions(spark: SparkSession, raw_txns: DataFrame, table_path: str) -> DataFrame:
+    """Load the raw transactions that arrived since the last run; return the table.
+
+    Rows sent again with a changed value carry an old id; give them to
+    :func:`upsert_batch`, cleaned.
     """
-    bounds = raw_txns.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-    log_path = f"{table_path}_loaded_batches"
-    staging = f"{table_path}_staging"
-    done = loaded_batches(spark, log_path)
-    if bounds[0] is not None:
-        for k in range(bounds[0] // batch_span, bounds[1] // batch_span + 1):
-            if k in done:
-                continue
-            lo, hi = k * batch_span, (k + 1) * batch_span - 1
-            batch = raw_txns.where(F.col("transaction_id").between(lo, hi))
-            upsert_batch(
-                spark, clean_transaction_rows(dedupe_rows(batch)), table_path, f"{staging}/batch={k}", (lo, hi)
-            )
-            spark.createDataFrame([(k, lo, hi)], LOG_SCHEMA).write.mode("append").parquet(log_path)
+    finish_swap(spark, table_path)
+    last = last_loaded_id(spark, table_path)
+    new = raw_txns if last is None else raw_txns.where(F.col("transaction_id") > last)
+    newest = new.agg(F.max("transaction_id")).first()[0]
+    if newest is not None:
+        new = new.where(F.col("transaction_id") <= newest)
+        upsert_batch(spark, clean_transaction_rows(dedupe_rows(new)), table_path)
+        _write_log(spark, table_path, "loaded", last_id=newest)
     return spark.read.parquet(table_path).select(*FACT_COLUMNS)
 
 
-def transactions_incremental_upsert(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    batch_span: int = DEFAULT_BATCH_SPAN,
-) -> DataFrame:
-    """Load the raw transaction feed in id-range batches into the fact table."""
+def transactions_incremental_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load what is new in the raw transaction feed into the fact table."""
     out = output_dir or run_dir(spark, "fact_transactions")
-    return load_in_batches(spark, inputs.raw(spark, source_dir, "investor_transactions"), out, batch_span)
+    return load_new_transactions(spark, inputs.raw(spark, source_dir, "investor_transactions"), out)

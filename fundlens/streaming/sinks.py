@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -27,8 +26,6 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    if "://" not in path and not os.path.exists(path):
-        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fundlens.session import table_exists
 from fundlens.sources.schemas import RAW_TABLES
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,8 +38,9 @@ def read_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" not in path and os.path.isfile(path):
-        folder, name = os.path.split(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}"):
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
@@ -54,5 +54,5 @@ def read_feed_stream(
     or the landing folder of that one feed.
     """
     table = f"{source.rstrip('/')}/{name}.parquet"
-    target = table if "://" in source or os.path.exists(table) else source
+    target = table if table_exists(spark, table) else source
     return read_stream(spark, target, RAW_TABLES[name], max_files_per_trigger)
