@@ -31,6 +31,8 @@ TXN_DATE_FORMATS = ["yyyy-MM-dd", "dd-MM-yyyy"]
 
 # A plain decimal number: optional minus sign, digits, optional fraction.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+#: A decimal number, also in scientific notation; no type suffix, no NaN, no infinity.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def _folded(c: Column) -> Column:
@@ -94,7 +96,11 @@ def parse_plain_decimal(c: Column) -> Column:
     return F.when(c.rlike(PLAIN_DECIMAL), c.try_cast("double"))
 
 
+def parse_number(c: Column) -> Column:
+    """Text holding one number as a double, anything else NULL."""
+    return F.when(c.rlike(NUMBER), c.try_cast("double"))
+
+
 def parse_number_or_zero(c: Column) -> Column:
     """Reported figure text as a double; junk, NaN or NULL become 0.0."""
-    value = c.try_cast("double")
-    return F.coalesce(F.nanvl(value, F.lit(None).cast("double")), F.lit(0.0))
+    return F.coalesce(parse_number(c), F.lit(0.0))

@@ -7,6 +7,8 @@ against a calendar table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,7 +93,7 @@ def calendar_returns(filled: DataFrame) -> DataFrame:
     )
 
 
-def clean_transactions(txns: DataFrame) -> DataFrame:
+def clean_transactions(txns: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Standardise raw transactions.
 
     Exact repeats kept once; amount parsed as a plain decimal and only
@@ -99,24 +101,31 @@ def clean_transactions(txns: DataFrame) -> DataFrame:
     and KYC mapped to their enums.  Rows are cleaned one by one, so the same
     function serves batch and streaming inputs (deduplicate separately in a
     stream).
+
+    With ``columns``, only those, the id and the amount are read and shuffled.
+    Rows with one id are copies of each other, so the id tells repeats apart.
     """
+    if columns is not None:
+        txns = txns.select("transaction_id", "amount_inr", *(c for c in columns if c not in ("transaction_id", "amount")))
     return clean_transaction_rows(dedupe_rows(txns))
 
 
 def clean_transaction_rows(txns: DataFrame) -> DataFrame:
     """Row-by-row part of :func:`clean_transactions` (no deduplication)."""
-    amount = parse_plain_decimal(F.col("amount_inr"))
+    cleaned = {
+        "transaction_id": F.col("transaction_id"),
+        "investor_id": F.col("investor_id"),
+        "amfi_code": F.col("amfi_code"),
+        "transaction_date": parse_dates(F.col("transaction_date")),
+        "transaction_type": normalize_txn_type(F.col("transaction_type")),
+        "amount": parse_plain_decimal(F.col("amount_inr")),
+        "units": F.col("units"),
+        "state": F.col("state"),
+        "kyc_status": normalize_kyc(F.col("kyc_status")),
+        "age_group": F.col("age_group"),
+    }
     return txns.select(
-        "transaction_id",
-        "investor_id",
-        "amfi_code",
-        parse_dates(F.col("transaction_date")).alias("transaction_date"),
-        normalize_txn_type(F.col("transaction_type")).alias("transaction_type"),
-        amount.alias("amount"),
-        "units",
-        "state",
-        normalize_kyc(F.col("kyc_status")).alias("kyc_status"),
-        "age_group",
+        *(value.alias(name) for name, value in cleaned.items() if name == "amount" or name in txns.columns)
     ).where(F.col("amount") > 0)
 
 

@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 STYLE_FEATURES = ["cagr", "sharpe_ratio", "max_drawdown", "tracking_error", "beta"]
 
 
+#: Far more rounds than clusters need to settle; past them the job fails rather than return an unsettled result.
+MAX_ROUNDS = 1000
+
+
 def standardise(df: DataFrame, features: list[str]) -> DataFrame:
     """(value - mean) / population sd over all rows; 0 where the sd is 0.
 
@@ -48,7 +52,7 @@ def _assign(points: DataFrame, centers: list[list[float]], zcols: list[str]) ->
     return points.withColumn("cluster", cluster.cast("int")).withColumn("distance", best)
 
 
-def style_clusters(metrics: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 50) -> DataFrame:
+def style_clusters(metrics: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Cluster number (0..k-1) and squared distance to its centroid per fund."""
     complete = metrics.dropna(subset=STYLE_FEATURES)
     points = standardise(complete, STYLE_FEATURES).cache()
@@ -61,7 +65,7 @@ def style_clusters(metrics: DataFrame, k: int = 5, seed: int = 7, max_rounds: in
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = _assign(points, centers, zcols)
-    for _ in range(max_rounds):
+    for _ in range(MAX_ROUNDS):
         stats = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in zcols]).collect()
         means = {r["cluster"]: [r[c] for c in zcols] for r in stats}
         if len(means) < len(centers):
@@ -82,5 +86,5 @@ def style_clusters(metrics: DataFrame, k: int = 5, seed: int = 7, max_rounds: in
         settled = moved.isEmpty()
         assigned = reassigned
         if settled:
-            break
-    return assigned.select("amfi_code", "cluster", "distance")
+            return assigned.select("amfi_code", "cluster", "distance")
+    raise RuntimeError(f"clusters still change after {MAX_ROUNDS} rounds")

@@ -9,10 +9,9 @@ by how often one person transacts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.operators.quantiles import exact_group_quantiles
 from fundlens.session import materialize
 
 BUY_TYPES = ["SIP", "Lumpsum"]
@@ -118,23 +117,28 @@ def age_group_mix(txns: DataFrame) -> DataFrame:
     return counts.withColumn("share_pct", 100 * F.col("transactions") / total)
 
 
-def sip_ticket_distribution(txns: DataFrame, accuracy: int = 100000) -> DataFrame:
+def sip_ticket_distribution(txns: DataFrame) -> DataFrame:
     """Box-plot statistics of SIP amounts per age group.
 
-    Quartiles are exact (interpolated) without buffering a group; whiskers
-    and outliers come from one more aggregation against the per-group
-    fences.  The SIP amounts are checkpointed once because every pass
-    reads them.
+    Rows are first counted per age group and amount, so equal amounts, however
+    many, are one row from there on.  Quartiles are read off the running count.
     """
-    sips = materialize(
-        txns.where((F.col("transaction_type") == SIP_TYPE) & F.col("age_group").isNotNull()).select(
-            "age_group", "amount"
-        )
-    )
-    q = exact_group_quantiles(
-        sips, "age_group", "amount", [0.25, 0.5, 0.75], ["q1", "median", "q3"], accuracy
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
-    fenced = sips.join(q, "age_group")
+    sips = txns.where((F.col("transaction_type") == SIP_TYPE) & F.col("age_group").isNotNull() & F.col("amount").isNotNull())
+    counts = materialize(sips.groupBy("age_group", "amount").agg(F.count(F.lit(1)).alias("rows")))
+    upto = F.sum("rows").over(Window.partitionBy("age_group").orderBy("amount"))
+    ranked = counts.withColumn("upto", upto).withColumn("n", F.sum("rows").over(Window.partitionBy("age_group")))
+
+    def quantile(p: float) -> Column:
+        place = F.col("n") * p - p
+        value = lambda k: F.min(F.when(F.col("upto") > k, F.col("amount")))
+        low = value(F.floor(place))
+        return low + F.max(place - F.floor(place)) * (value(F.ceil(place)) - low)
+
+    q = ranked.groupBy("age_group").agg(
+        F.max("n").alias("n"), quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3")
+    )
+    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
+    fenced = counts.join(q, "age_group")
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
     # A value below the lower whisker (the smallest value at or above the
@@ -143,7 +147,7 @@ def sip_ticket_distribution(txns: DataFrame, accuracy: int = 100000) -> DataFram
     whiskers = fenced.groupBy("age_group").agg(
         F.min(F.when(F.col("amount") >= lo_fence, F.col("amount"))).alias("lower_whisker"),
         F.max(F.when(F.col("amount") <= hi_fence, F.col("amount"))).alias("upper_whisker"),
-        F.count_if((F.col("amount") < lo_fence) | (F.col("amount") > hi_fence)).alias("outliers"),
+        F.sum(F.when((F.col("amount") < lo_fence) | (F.col("amount") > hi_fence), F.col("rows")).otherwise(0)).alias("outliers"),
     )
     return q.join(whiskers, "age_group").select(
         "age_group",

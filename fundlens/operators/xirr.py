@@ -17,68 +17,78 @@ from pyspark.sql import types as T
 VALUATION_DATE = "2026-12-31"
 RATE_LOW = -0.99
 RATE_HIGH = 10.0
-GRID_POINTS = 500
+STEPS = 60  # halvings of an interval of logarithmic rates; beyond double precision
 
 
-def _bisect(npv, a: float, b: float, fa: float) -> float:
-    """Root of ``npv`` in [a, b] (opposite signs at the ends) by bisection."""
-    for _ in range(200):
-        mid = 0.5 * (a + b)
-        fm = npv(mid)
-        if fm == 0 or b - a < 1e-12:
-            return mid
-        if (fm > 0) == (fa > 0):
-            a, fa = mid, fm
-        else:
-            b = mid
-    return 0.5 * (a + b)
+def _changes(flows: np.ndarray) -> np.ndarray:
+    """Places after which the sign of the flows changes (no flow is 0)."""
+    return np.flatnonzero(np.sign(flows[1:]) != np.sign(flows[:-1]))
 
 
-def npv_root(times: np.ndarray, flows: np.ndarray, lo: float = RATE_LOW, hi: float = RATE_HIGH) -> float | None:
-    """The unique rate in (lo, hi) where the discounted flows sum to zero.
-
-    Works in u = ln(1 + x), where the NPV is a sum of exponentials.  If the
-    time-ordered flows change sign once, Descartes' rule of signs allows at
-    most one root, so opposite signs at the two ends decide it and bisection
-    finds it.  Otherwise the NPV is sampled on a fine grid: exactly one sign
-    change brackets the root; none or several mean no root or several, and
-    the answer is None.
+def _roots(times: np.ndarray, flows: np.ndarray, lo: float, hi: float) -> list[float]:
+    """All u in (lo, hi) where the sum of ``flows * exp(-u * times)`` is 0.
+
+    Scaled by ``exp(u * t)`` for a time t between two flows of opposite sign,
+    the sum has the same roots, and its slope has one change of sign less.  The
+    roots of that slope are the turning points; between them lies at most one
+    root each.
     """
-    if flows.size == 0 or not (np.any(flows > 0) and np.any(flows < 0)):
-        return None
-    u_lo, u_hi = np.log1p(lo), np.log1p(hi)
-
-    def npv(u: float) -> float:
-        return float(np.exp(-u * times) @ flows)
-
-    nonzero = flows[flows != 0]
-    if np.count_nonzero(np.diff(np.sign(nonzero))) == 1:
-        f_lo, f_hi = npv(u_lo), npv(u_hi)
-        if f_lo == 0 or f_hi == 0 or (f_lo > 0) == (f_hi > 0):
-            return None
-        return float(np.expm1(_bisect(npv, u_lo, u_hi, f_lo)))
-    grid = np.linspace(u_lo, u_hi, GRID_POINTS + 1)[1:-1]
-    values = np.exp(-np.outer(grid, times)) @ flows
-    signs = np.sign(values)
-    nz = signs != 0
-    if not nz.any():
-        return None
-    s = signs[nz]
-    changes = np.nonzero(s[1:] != s[:-1])[0]
-    zeros_on_grid = np.count_nonzero(~nz)
-    if len(changes) + zeros_on_grid != 1:
-        return None
-    if zeros_on_grid == 1:
-        return float(np.expm1(grid[~nz][0]))
-    idx = np.nonzero(nz)[0]
-    a, b = grid[idx[changes[0]]], grid[idx[changes[0] + 1]]
-    return float(np.expm1(_bisect(npv, a, b, npv(a))))
+    keep = flows != 0
+    times, flows = times[keep], flows[keep]
+    changes = _changes(flows)
+    if not len(changes):
+        return []
+    middle = (times[changes[0]] + times[changes[0] + 1]) / 2
+    shifted = times - middle
+    value = lambda u: float(np.exp(-u * shifted) @ flows)
+    turns = [lo, *_roots(times, -shifted * flows, lo, hi), hi]
+    values = [value(u) for u in turns]
+    found = [u for u, v in zip(turns[1:-1], values[1:-1]) if v == 0]
+    for a, b, at_a, at_b in zip(turns, turns[1:], values, values[1:]):
+        if at_a * at_b < 0:
+            for _ in range(STEPS):
+                middle = (a + b) / 2
+                a, b = (middle, b) if value(middle) * at_a > 0 else (a, middle)
+            found.append((a + b) / 2)
+    return sorted(found)
+
+
+def npv_root(times: np.ndarray, flows: np.ndarray, lo: float = RATE_LOW, hi: float = RATE_HIGH) -> float | None:
+    """The unique rate in (lo, hi) where the discounted flows sum to zero, else None."""
+    found = _roots(times, flows, np.log1p(lo), np.log1p(hi))
+    return float(np.expm1(found[0])) if len(found) == 1 else None
+
+
+def _single_roots(times: list[np.ndarray], flows: list[np.ndarray]) -> np.ndarray:
+    """Rates of many flow lists at once, each changing its sign once; NaN where there is none."""
+    sizes = np.array([len(t) for t in times])
+    starts, owner = np.concatenate(([0], np.cumsum(sizes)[:-1])), np.repeat(np.arange(len(sizes)), sizes)
+    every, amounts = np.concatenate(times), np.concatenate(flows)
+    value = lambda u: np.add.reduceat(amounts * np.exp(-u[owner] * every), starts)
+    lo, hi = np.full(len(sizes), np.log1p(RATE_LOW)), np.full(len(sizes), np.log1p(RATE_HIGH))
+    at_lo = value(lo)
+    inside = at_lo * value(hi) < 0
+    for _ in range(STEPS):
+        middle = (lo + hi) / 2
+        left = value(middle) * at_lo > 0
+        lo, hi = np.where(left, middle, lo), np.where(left, hi, middle)
+    return np.where(inside, np.expm1((lo + hi) / 2), np.nan)
 
 
 @F.pandas_udf(T.DoubleType())
 def _solve(times: pd.Series, flows: pd.Series) -> pd.Series:
-    out = [npv_root(np.asarray(t, dtype=float), np.asarray(f, dtype=float)) for t, f in zip(times, flows)]
-    return pd.Series(out, dtype="float64")
+    out, simple = np.full(len(times), np.nan), []
+    arrays = [(np.asarray(t, float), np.asarray(f, float)) for t, f in zip(times, flows)]
+    for k, (t, f) in enumerate(arrays):
+        count = len(_changes(f[f != 0]))
+        if count == 1:
+            simple.append(k)
+        elif count:
+            root = npv_root(t, f)
+            out[k] = np.nan if root is None else root
+    if simple:
+        out[simple] = _single_roots([arrays[k][0] for k in simple], [arrays[k][1] for k in simple])
+    return pd.Series(out).astype(object).where(~np.isnan(out), None)
 
 
 def investor_xirr(txns: DataFrame, portfolio_value: DataFrame, valuation_date: str = VALUATION_DATE) -> DataFrame:
@@ -103,10 +113,7 @@ def investor_xirr(txns: DataFrame, portfolio_value: DataFrame, valuation_date: s
         F.min("day").alias("start"),
         F.sort_array(F.collect_list(F.struct("day", "flow"))).alias("points"),
     )
-    # Spread the solver over every core: without an explicit partition count
-    # the small per-investor stage may be coalesced into a few tasks.
-    parallelism = txns.sparkSession.sparkContext.defaultParallelism * 2
-    prepared = per_investor.repartition(parallelism, "investor_id").select(
+    prepared = per_investor.select(
         "investor_id",
         "flows",
         F.transform("points", lambda p: F.datediff(p["day"], F.col("start")) / 365.0).alias("times"),

@@ -26,9 +26,9 @@ def filled_nav(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.clean_nav_history(raw(spark, source_dir, "nav_history"))
 
 
-def transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cleaned transactions (computed lazily)."""
-    return cleaning.clean_transactions(raw(spark, source_dir, "investor_transactions"))
+def transactions(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """Cleaned transactions (computed lazily): all columns, or the id, the amount and those named."""
+    return cleaning.clean_transactions(raw(spark, source_dir, "investor_transactions"), columns or None)
 
 
 def factsheets(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,37 +12,37 @@ from fundlens.session import materialize
 
 def investor_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cohorts by year of first transaction with SIP ticket and total invested."""
-    return inv.investor_cohorts(inputs.transactions(spark, source_dir))
+    return inv.investor_cohorts(inputs.transactions(spark, source_dir, "investor_id", "transaction_date", "transaction_type", "amfi_code"))
 
 
 def sip_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days between consecutive SIPs of investors with at least six SIPs."""
-    return inv.sip_gaps(inputs.transactions(spark, source_dir))
+    return inv.sip_gaps(inputs.transactions(spark, source_dir, "investor_id", "transaction_date", "transaction_type"))
 
 
 def sip_continuity_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active or At-Risk per regular SIP investor."""
-    return inv.sip_continuity(inputs.transactions(spark, source_dir))
+    return inv.sip_continuity(inputs.transactions(spark, source_dir, "investor_id", "transaction_date", "transaction_type"))
 
 
 def age_group_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of transactions per age group."""
-    return inv.age_group_mix(inputs.transactions(spark, source_dir))
+    return inv.age_group_mix(inputs.transactions(spark, source_dir, "age_group"))
 
 
 def sip_ticket_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact box-plot statistics of SIP amounts per age group."""
-    return inv.sip_ticket_distribution(inputs.transactions(spark, source_dir))
+    return inv.sip_ticket_distribution(inputs.transactions(spark, source_dir, "age_group", "transaction_type"))
 
 
 def approx_sip_ticket_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketch-based quartiles of SIP amounts per age group."""
-    return inv.approx_sip_ticket_quantiles(inputs.transactions(spark, source_dir))
+    return inv.approx_sip_ticket_quantiles(inputs.transactions(spark, source_dir, "age_group", "transaction_type"))
 
 
 def investor_positions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units and money in and out per investor and fund."""
-    return inv.investor_positions(inputs.transactions(spark, source_dir))
+    return inv.investor_positions(inputs.transactions(spark, source_dir, "investor_id", "amfi_code", "transaction_type", "units"))
 
 
 def _portfolio_value(spark: SparkSession, source_dir: str, txns: DataFrame) -> DataFrame:
@@ -68,39 +68,39 @@ def investor_xirr(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sip_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly retention triangle of SIP investors."""
-    return inv.sip_cohort_retention(inputs.transactions(spark, source_dir))
+    return inv.sip_cohort_retention(inputs.transactions(spark, source_dir, "investor_id", "transaction_date", "transaction_type"))
 
 
 def monthly_active_investors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active, SIP-paying and new investors per month."""
-    return inv.monthly_active_investors(inputs.transactions(spark, source_dir))
+    return inv.monthly_active_investors(inputs.transactions(spark, source_dir, "investor_id", "transaction_date", "transaction_type"))
 
 
 def fund_distinct_investors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact distinct investors, buyers and redeemers per fund."""
-    return inv.fund_distinct_investors(inputs.transactions(spark, source_dir))
+    return inv.fund_distinct_investors(inputs.transactions(spark, source_dir, "amfi_code", "investor_id", "transaction_type"))
 
 
 def approx_fund_distinct_investors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct investors per fund."""
-    return inv.approx_fund_distinct_investors(inputs.transactions(spark, source_dir))
+    return inv.approx_fund_distinct_investors(inputs.transactions(spark, source_dir, "amfi_code", "investor_id", "transaction_type"))
 
 
 def fund_monthly_net_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     """SIP, lumpsum and redemption money per fund and month."""
-    return inv.fund_monthly_net_flows(inputs.transactions(spark, source_dir))
+    return inv.fund_monthly_net_flows(inputs.transactions(spark, source_dir, "amfi_code", "transaction_date", "transaction_type"))
 
 
 def fund_house_monthly_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Inflow, outflow, net flow and investors per fund house and month."""
-    return inv.fund_house_monthly_flows(inputs.transactions(spark, source_dir), inputs.master(spark, source_dir))
+    return inv.fund_house_monthly_flows(inputs.transactions(spark, source_dir, "amfi_code", "investor_id", "transaction_date", "transaction_type"), inputs.master(spark, source_dir))
 
 
 def fund_flow_persistence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of positive-flow months and the longest positive run per fund."""
-    return inv.fund_flow_persistence(inputs.transactions(spark, source_dir))
+    return inv.fund_flow_persistence(inputs.transactions(spark, source_dir, "amfi_code", "transaction_date", "transaction_type"))
 
 
 def investor_churn(spark: SparkSession, source_dir: str) -> DataFrame:
     """Investors who emptied a holding, per fund house and month."""
-    return inv.investor_churn(inputs.transactions(spark, source_dir), inputs.master(spark, source_dir))
+    return inv.investor_churn(inputs.transactions(spark, source_dir, "amfi_code", "investor_id", "transaction_date", "transaction_type", "units"), inputs.master(spark, source_dir))

@@ -66,13 +66,22 @@ def test_filters_reach_the_parquet_scan(spark, odd_dir):
     assert "PushedFilters: [IsNotNull(sector), IsNotNull(weight_pct)]" in plan
 
 
-def test_columns_are_pruned_at_the_scan(spark, odd_dir):
+def test_repeated_rows_are_told_apart_by_all_columns(spark, odd_dir):
     from fundlens.plans.trends import aum_by_house_year
 
     plan = _plan(aum_by_house_year(spark, odd_dir))
+    # Telling repeated rows apart takes every column of this small table.
     assert "ReadSchema: struct<date:date,fund_house:string,aum_lakh_crore:double,aum_crore:bigint,num_schemes:int>" in plan
 
 
+def test_unused_columns_are_pruned_at_the_scan(spark, odd_dir):
+    from fundlens.plans.investors import age_group_mix
+
+    plan = _plan(age_group_mix(spark, odd_dir))
+    scan = next(line for line in plan.splitlines() if "ReadSchema" in line and "transaction_id" in line)
+    assert "units" not in scan and "kyc_status" not in scan and "investor_id" not in scan
+
+
 def test_fund_metrics_share_one_shuffle_by_fund(spark, odd_dir):
     from fundlens.plans.performance import fund_metrics
 

@@ -49,3 +49,15 @@ def test_date_dimension(spark):
     assert (first.date_key, first.month_name, first.day_of_week, first.quarter) == (
         dt.date(2020, 1, 1), "January", "Wednesday", 1
     )
+
+
+def test_payload_bodies_are_read_strictly(spark):
+    from fundlens.sources.payloads import flatten_nav_payload
+
+    # Made-up bodies: one sound, one followed by other text, one with odd numbers.
+    point = lambda nav: f'{{"date":"01-02-2024","nav":"{nav}"}}'
+    bodies = [f'{{"data":[{point("10.5")}]}} ', f'{{"data":[{point("1")}]}}<html>oops', f'{{"data":[{point("1.5d")},{point("Infinity")},{point("1e2")}]}}']
+    frame = spark.createDataFrame([(str(k), b) for k, b in enumerate(bodies)], "scheme_code string, body string")
+    frame = frame.selectExpr("scheme_code", "'fund' as label", "timestamp '2024-02-02 00:00:00' as fetched_at", "body")
+    found = sorted((r.scheme_code, r.nav or 0) for r in flatten_nav_payload(frame).collect())
+    assert found == [("0", 10.5), ("2", 0), ("2", 0), ("2", 100.0)]

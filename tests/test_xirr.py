@@ -50,3 +50,11 @@ def test_spark_job_on_made_up_flows(spark):
     assert out[1][0] == 2 and out[1][1] == pytest.approx(0.1, abs=1e-9)
     t = (dt.date(2026, 7, 1) - start).days / 365
     assert out[2][0] == 2 and out[2][1] == pytest.approx((600 / 500) ** (1 / t) - 1, abs=1e-9)
+
+
+def test_close_roots_count_as_several():
+    # Made up so that the flows balance at 10 %, 10.4 % and 100 % a year.
+    polynomial = np.poly1d([1.0])
+    for rate in (0.10, 0.104, 1.0):
+        polynomial *= np.poly1d([1.0, -(1 + rate)])
+    assert npv_root(np.arange(4.0), polynomial.coeffs) is None
