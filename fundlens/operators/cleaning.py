@@ -161,6 +161,7 @@ def normalize_columns(df: DataFrame, aliases: dict[str, str] | None = None) -> D
         "amount_inr": "amount",
         "transaction_amount": "amount",
         "amt": "amount",
+        "date": "date_key",
         "amfi": "amfi_code",
         "scheme_code": "amfi_code",
         "risk_category": "risk_grade",

@@ -20,36 +20,33 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: type, row and column counts, NULLs and repeats.
 
-    The table is grouped by all of its columns once (Spark's grouping treats
-    NULL as equal to NULL and NaN as equal to NaN), which yields every
-    distinct row with its multiplicity.  Row count, NULL counts per column
-    and the number of distinct rows then come from one aggregation over
-    that result, so there is a single shuffle and no join.
+    One aggregation counts rows, NULLs and distinct rows.  Rows are told apart
+    by two 64-bit hashes with different seeds (NULL equals NULL and NaN equals
+    NaN), so the shuffle carries digests and partial counts, never whole rows.
     """
     cols = df.columns
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_mult"))
-    stats = grouped.agg(
-        F.sum("_mult").alias("row_count"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        *[
-            F.sum(F.when(F.col(c).isNull(), F.col("_mult")).otherwise(0)).alias(f"_null_{i}")
-            for i, c in enumerate(cols)
-        ],
+    # A hash skips NULLs; the NULL flags keep (NULL, 1) and (1, NULL) apart.
+    marked = [x for c in cols for x in (F.col(c).isNull(), F.col(c))]
+    digest = [F.xxhash64(F.lit(seed), *marked) for seed in (1, 2)]
+    stats = df.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_distinct(*digest).alias("distinct_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(cols)],
     )
     pairs = ", ".join(f"'{c}', '{t}', _null_{i}" for i, (c, t) in enumerate(df.dtypes))
     per_column = stats.select(
-        F.coalesce(F.col("row_count"), F.lit(0)).alias("row_count"),
-        F.col("distinct_rows"),
+        "row_count",
+        "distinct_rows",
         F.expr(f"stack({len(cols)}, {pairs}) AS (column_name, data_type, null_count)"),
     )
     return per_column.select(
         F.lit(table_name).alias("table_name"),
         "column_name",
         "data_type",
-        F.col("row_count").cast("bigint").alias("row_count"),
+        "row_count",
         F.lit(len(cols)).cast("int").alias("column_count"),
-        F.coalesce(F.col("null_count"), F.lit(0)).cast("bigint").alias("null_count"),
-        (F.col("row_count") - F.col("distinct_rows")).cast("bigint").alias("duplicate_rows"),
+        "null_count",
+        (F.col("row_count") - F.col("distinct_rows")).alias("duplicate_rows"),
     )
 
 

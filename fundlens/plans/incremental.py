@@ -73,6 +73,15 @@ def finish_swap(spark: SparkSession, table_path: str) -> None:
             _swap_in(spark, table_path, staged)  # at most one: no run goes on before it is finished
 
 
+def replace_years(spark: SparkSession, table_path: str, staged: str) -> None:
+    """Put the rows under ``staged/rows`` in place of the years under ``staged/years``.
+
+    The swap is logged first, so :func:`finish_swap` can end it after a stop.
+    """
+    _write_log(spark, table_path, "swap", staged=staged)
+    _swap_in(spark, table_path, staged)
+
+
 def upsert_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
     """Upsert one batch of cleaned rows into the table by transaction id.
 
@@ -100,8 +109,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> None
     years = spark.read.parquet(f"{staged}/years")
     kept = table.join(years, F.expr("year <=> touched"), "left_semi").join(ids, "transaction_id", "left_anti")
     kept.select(*FACT_COLUMNS, "year").unionByName(rows).write.parquet(f"{staged}/rows")
-    _write_log(spark, table_path, "swap", staged=staged)
-    _swap_in(spark, table_path, staged)
+    replace_years(spark, table_path, staged)
 
 
 def load_new_transactions(spark: SparkSession, raw_txns: DataFrame, table_path: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """The star schema: full refresh and the warehouse queries.
 
-The query jobs take the warehouse tables as the refresh builds them.  They
-build those frames lazily from the sources, which gives the same rows as
-reading a freshly refreshed warehouse; ``warehouse_full_refresh`` writes
-them.
+``warehouse_full_refresh`` writes the six tables.  The query jobs read them
+from ``warehouse_dir`` if it is given.  Without it they derive the tables they
+need from the sources, which gives the same rows as a fresh warehouse.
 """
 
 from __future__ import annotations
@@ -20,17 +19,23 @@ from fundlens.sources.calendar import build_date_dim
 from fundlens.sources.tables import write_table
 
 
-def star_schema(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The six warehouse tables as lazy frames over the cleaned sources."""
-    perf = inputs.factsheets(spark, source_dir)
-    return {
-        "dim_fund": wh.dim_fund(inputs.master(spark, source_dir)),
-        "dim_date": build_date_dim(spark),
-        "fact_nav": wh.fact_nav(inputs.filled_nav(spark, source_dir)),
-        "fact_transactions": wh.fact_transactions(inputs.transactions(spark, source_dir)),
-        "fact_performance": wh.fact_performance(perf),
-        "fact_aum": wh.fact_aum(perf),
+def _table(spark: SparkSession, source_dir: str, warehouse_dir: str | None, name: str, *columns: str) -> DataFrame:
+    """One warehouse table: stored, or derived from the sources.
+
+    ``columns`` are those of the transactions that a job needs besides the
+    amount; only they are read and shuffled.
+    """
+    if warehouse_dir:
+        return spark.read.parquet(f"{warehouse_dir.rstrip('/')}/{name}")
+    derive = {
+        "dim_fund": lambda: wh.dim_fund(inputs.master(spark, source_dir)),
+        "dim_date": lambda: build_date_dim(spark),
+        "fact_nav": lambda: wh.fact_nav(inputs.filled_nav(spark, source_dir)),
+        "fact_transactions": lambda: wh.fact_transactions(inputs.transactions(spark, source_dir, *columns)),
+        "fact_performance": lambda: wh.fact_performance(inputs.factsheets(spark, source_dir)),
+        "fact_aum": lambda: wh.fact_aum(inputs.factsheets(spark, source_dir)),
     }
+    return derive[name]()
 
 
 def warehouse_full_refresh(
@@ -64,53 +69,54 @@ def warehouse_full_refresh(
     return reduce(lambda a, b: a.unionByName(b), checks)
 
 
-def top_funds_by_aum(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_funds_by_aum(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The five largest AUM rows of the AUM fact."""
-    return wh.top_funds_by_aum(star_schema(spark, source_dir)["fact_aum"])
+    return wh.top_funds_by_aum(_table(spark, source_dir, warehouse_dir, "fact_aum"))
 
 
-def monthly_avg_nav(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_avg_nav(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Average NAV per fund and month of the NAV fact."""
-    return wh.monthly_avg_nav(star_schema(spark, source_dir)["fact_nav"])
+    return wh.monthly_avg_nav(_table(spark, source_dir, warehouse_dir, "fact_nav"))
 
 
-def yearly_sip_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def yearly_sip_totals(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """SIP capital per calendar year with growth over the prior year."""
-    s = star_schema(spark, source_dir)
-    return wh.yearly_sip_totals(s["fact_transactions"], s["dim_date"])
+    txns = _table(spark, source_dir, warehouse_dir, "fact_transactions", "transaction_date", "transaction_type")
+    return wh.yearly_sip_totals(txns, _table(spark, source_dir, warehouse_dir, "dim_date"))
 
 
-def state_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def state_totals(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Gross transaction value and count per investor state."""
-    return wh.state_totals(star_schema(spark, source_dir)["fact_transactions"])
+    return wh.state_totals(_table(spark, source_dir, warehouse_dir, "fact_transactions", "state"))
 
 
-def low_expense_funds(spark: SparkSession, source_dir: str) -> DataFrame:
+def low_expense_funds(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Funds whose latest expense ratio is below one percent."""
-    return wh.low_expense_funds(star_schema(spark, source_dir)["fact_performance"])
+    return wh.low_expense_funds(_table(spark, source_dir, warehouse_dir, "fact_performance"))
 
 
-def risk_grade_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+def risk_grade_exposure(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Transactions and pooled capital per fund risk grade."""
-    s = star_schema(spark, source_dir)
-    return wh.risk_grade_exposure(s["fact_transactions"], s["dim_fund"])
+    txns = _table(spark, source_dir, warehouse_dir, "fact_transactions", "amfi_code")
+    return wh.risk_grade_exposure(txns, _table(spark, source_dir, warehouse_dir, "dim_fund"))
 
 
-def kyc_unverified_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+def kyc_unverified_transactions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Transactions whose investor KYC status is No."""
-    return wh.kyc_unverified(star_schema(spark, source_dir)["fact_transactions"])
+    txns = _table(spark, source_dir, warehouse_dir, "fact_transactions", "investor_id", "amfi_code", "kyc_status")
+    return wh.kyc_unverified(txns)
 
 
-def top_funds_by_5y_return(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_funds_by_5y_return(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The five funds with the highest reported five-year return."""
-    return wh.top_funds_by_5y_return(star_schema(spark, source_dir)["fact_performance"])
+    return wh.top_funds_by_5y_return(_table(spark, source_dir, warehouse_dir, "fact_performance"))
 
 
-def redemption_outflows(spark: SparkSession, source_dir: str) -> DataFrame:
+def redemption_outflows(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Total redemption outflow per fund."""
-    return wh.redemption_outflows(star_schema(spark, source_dir)["fact_transactions"])
+    return wh.redemption_outflows(_table(spark, source_dir, warehouse_dir, "fact_transactions", "amfi_code", "transaction_type"))
 
 
-def category_scheme_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_scheme_counts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Number of schemes per broad category in the fund dimension."""
-    return wh.category_scheme_counts(star_schema(spark, source_dir)["dim_fund"])
+    return wh.category_scheme_counts(_table(spark, source_dir, warehouse_dir, "dim_fund"))

@@ -24,18 +24,19 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_csv_dataset(
-    spark: SparkSession, path: str, schema: T.StructType | None = None
+    spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = True
 ) -> DataFrame:
     """Read a CSV file or folder with a header line.
 
-    With a schema the columns are typed as declared; without one Spark infers
-    the types, which is meant only for files of unknown layout.
+    With a schema the columns are typed as declared.  Without one Spark infers
+    the types, which takes a second pass over the file, or leaves all columns
+    as text if ``infer`` is false.
     """
     reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
     if schema is not None:
         reader = reader.schema(schema)
     else:
-        reader = reader.option("inferSchema", True)
+        reader = reader.option("inferSchema", infer)
     return reader.csv(path)
 
 

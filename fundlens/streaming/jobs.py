@@ -19,11 +19,6 @@ from fundlens.sources.payloads import flatten_nav_payload
 from fundlens.streaming.sinks import batch_writer, compact_change_log, read_latest, run_to_end
 from fundlens.streaming.sources import read_feed_stream, use_rocksdb_state
 
-# Lateness a day's totals must absorb: the promised 400 days plus a month
-# of grace, because arrival lateness is measured against the newest date
-# seen so far, which can run a little ahead of the arrival clock.
-DAILY_FLOW_LATENESS_DAYS = 431
-
 SIP_LAPSE_DAYS = 35
 
 
@@ -106,27 +101,23 @@ def transaction_stream_daily_fund_flows(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     max_files_per_trigger: int | None = None,
-    lateness_days: int = DAILY_FLOW_LATENESS_DAYS,
     compact: bool = False,
 ) -> DataFrame:
-    """Daily inflow and outflow per fund, corrected when late rows arrive.
+    """Daily inflow and outflow per fund, corrected however late rows arrive.
 
-    A watermark on the transaction date keeps each day's totals (and the
-    id deduplication state) open for ``lateness_days``; every batch emits
-    the corrected totals of the days it changed.
+    There is no watermark, so no row is ever too late to count.  The state on
+    disk keeps one entry per transaction id and per fund and day; every batch
+    emits the corrected totals of the days it changed.
     """
     use_rocksdb_state(spark)
     out, ckpt = _dirs(spark, "transaction_stream_daily_fund_flows", output_dir, checkpoint_dir)
-    delay = f"{lateness_days} days"
     rows = (
         _transactions(spark, source, max_files_per_trigger)
         .where(F.col("transaction_date").isNotNull())
-        .withColumn("event_time", F.col("transaction_date").cast("timestamp"))
-        .withWatermark("event_time", delay)
-        .dropDuplicatesWithinWatermark(["transaction_id"])
+        .dropDuplicates(["transaction_id"])
     )
     zero = F.lit(0.0)
-    flows = rows.groupBy("amfi_code", "event_time").agg(
+    flows = rows.groupBy("amfi_code", "transaction_date").agg(
         F.sum(F.when(F.col("transaction_type").isin("SIP", "Lumpsum"), F.col("amount")).otherwise(zero)).alias("inflow"),
         F.sum(F.when(F.col("transaction_type") == "Redemption", F.col("amount")).otherwise(zero)).alias("outflow"),
         F.count(F.lit(1)).alias("transactions"),
@@ -140,15 +131,8 @@ def transaction_stream_daily_fund_flows(
     )
     run_to_end(query)
     if compact:
-        compact_change_log(spark, out, ["amfi_code", "event_time"])
-    latest = read_latest(spark, out, ["amfi_code", "event_time"])
-    return latest.select(
-        "amfi_code",
-        F.col("event_time").cast("date").alias("transaction_date"),
-        "inflow",
-        "outflow",
-        "transactions",
-    )
+        compact_change_log(spark, out, ["amfi_code", "transaction_date"])
+    return read_latest(spark, out, ["amfi_code", "transaction_date"])
 
 
 def nav_payload_stream_merge(

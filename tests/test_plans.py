@@ -22,6 +22,7 @@ SKIP = {
     "sip_ticket_distribution",
     "star_schema",
     "upsert_nav",
+    "upsert_nav_table",
     "payload_source",
 }
 PYTHON_NODES = ["ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas"]

@@ -8,6 +8,7 @@ resumes from its checkpoint when the rest have landed.
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +18,14 @@ from fundlens.streaming import jobs_sql
 from tests.oracle import assert_matches_sql
 
 
+TRANSACTIONS = pa.schema(
+    [(c, pa.int64()) for c in ("transaction_id", "investor_id", "amfi_code")]
+    + [(c, pa.string()) for c in ("transaction_date", "transaction_type", "amount_inr")]
+    + [("units", pa.float64())]
+    + [(c, pa.string()) for c in ("state", "kyc_status", "age_group")]
+)
+
+
 def _land(table, landing, start_index):
     for i, part in enumerate(table):
         path = os.path.join(landing, f"part-{start_index + i:04d}.parquet")
@@ -96,3 +105,17 @@ def test_compacted_change_logs_read_the_same(spark, odd_dir, name):
     _land(slices[2:] + [resent], landing, 2)
     result = job(spark, landing, output_dir=out, checkpoint_dir=ckpt, max_files_per_trigger=1, compact=True)
     assert_matches_sql(result, getattr(jobs_sql, name.upper()), odd_dir)
+
+
+def test_daily_flows_count_rows_that_are_years_late(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    landing, out, ckpt = (os.path.join(work, d) for d in ("landing", "out", "ckpt"))
+    row = {"investor_id": 1, "amfi_code": 5, "transaction_type": "sip", "amount_inr": "10", "units": 1.0, "state": "Goa", "kyc_status": "yes", "age_group": None}
+    days = ["2024-06-01", "2024-06-02", "2019-01-01", "2019-01-01"]
+    os.makedirs(landing)
+    for i, day in enumerate(days):
+        _land([pa.Table.from_pylist([row | {"transaction_id": i, "transaction_date": day}], schema=TRANSACTIONS)], landing, i)
+    found = jobs.transaction_stream_daily_fund_flows(spark, landing, out, ckpt, max_files_per_trigger=1)
+    assert sorted((str(r.transaction_date), r.inflow, r.transactions) for r in found.collect()) == [
+        ("2019-01-01", 20.0, 2), ("2024-06-01", 10.0, 1), ("2024-06-02", 10.0, 1)
+    ]

@@ -191,13 +191,15 @@ def test_payload_fallbacks(spark):
 def test_nav_upsert_is_a_no_op_when_repeated(spark):
     from fundlens.plans.payloads import upsert_nav
 
-    target = nav_df(spark, [(1, D(2024, 1, 1), 10.0), (1, D(2024, 1, 2), 11.0)])
+    target = nav_df(spark, [(1, D(2024, 1, 1), 10.0), (1, D(2024, 1, 2), 11.0)]).withColumn("origin", F.lit("history"))
     source = spark.createDataFrame(
         [(1, D(2024, 1, 2), 12.0), (1, D(2024, 1, 3), 13.0)], "amfi_code bigint, date date, nav double"
     )
     once = upsert_nav(target, source)
     twice = upsert_nav(once, source)
     assert sorted(once.collect()) == sorted(twice.collect())
+    other = upsert_nav(once, source.where("nav = 13"))
+    assert sorted(other.collect()) == sorted(once.collect())
     assert {(r.date.day, r.nav, r.origin) for r in once.collect()} == {
         (1, 10.0, "history"), (2, 12.0, "payload"), (3, 13.0, "payload")
     }
