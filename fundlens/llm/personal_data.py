@@ -38,6 +38,8 @@ _IP = re.compile(r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ANCHOR = re.compile(r"[0-9@]")
+#: A place between two digits.
+_CUT = re.compile(r"(?<=[0-9])(?=[0-9])")
 
 
 def _luhn(digits: str) -> bool:
@@ -61,24 +63,27 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, done))
 
 
-def pattern_spans(text: str) -> tuple[list[Span], list[Span]]:
-    """Base spans of a text in order, and those that failed a check of their digits."""
-    found, failed = [], []
+def _plausible(text: str, kind: int) -> bool:
+    """Whether the digits of a span can be of its kind, however they are written."""
+    numbers = re.findall("[0-9]+", text)
+    digits = "".join(numbers)
+    if kind == 0:
+        return "@" in text
+    if kind == 1:
+        return len(numbers) == 4 and all(len(n.lstrip("0")) <= 3 and int(n[-3:]) <= 255 for n in numbers)
+    if kind == 2:
+        return 12 <= len(digits) <= 19 and _luhn(digits)
+    return 9 <= len(digits) <= 15
+
+
+def pattern_spans(text: str) -> list[Span]:
+    """Base spans of a text in order."""
     if not _ANCHOR.search(text):
-        return found, failed
-    found += [(start, 0, end) for start, end in _emails(text)]
+        return []
+    found = [(start, 0, end) for start, end in _emails(text)]
     for kind, pattern in ((1, _IP), (2, _CARD), (3, _PHONE)):
-        for match in pattern.finditer(text):
-            run = match.group()
-            digits = re.sub("[^0-9]", "", run)
-            if kind == 1:
-                right = all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in run.split("."))
-            elif kind == 2:
-                right = 12 <= len(digits) <= 19 and _luhn(digits)
-            else:
-                right = 9 <= len(digits) <= 15
-            (found if right else failed).append((match.start(), kind, match.end()))
-    return sorted(found), failed
+        found += [(m.start(), kind, m.end()) for m in pattern.finditer(text) if _plausible(m.group(), kind)]
+    return sorted(found)
 
 
 # Characters as the network sees them: letters of either case, digits, and marks that occur in such spans.
@@ -200,7 +205,7 @@ class Tagger:
         grads |= {"in": seen.transpose(0, 2, 1) @ flat, "past": earlier.transpose(0, 2, 1) @ flat}
         return {k: g / n for k, g in grads.items()}
 
-    def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 260, batch: int = 64, rate: float = 0.05) -> Tagger:
+    def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 500, batch: int = 64, rate: float = 0.05) -> Tagger:
         """Adam with a falling rate; ``steps`` batches, whatever the number of windows."""
         rng = np.random.default_rng(1)
         m, v = ({k: np.zeros_like(w) for k, w in self.p.items()} for _ in range(2))
@@ -261,15 +266,19 @@ class Tagger:
                 t += 1
 
 
-def _altered(text: str, kind: int, variant: int) -> str:
-    """The same data in a form that the patterns do not cover."""
+def _altered(text: str, kind: int) -> list[str]:
+    """The same data in forms that the patterns do not cover."""
     if kind == 0:
-        return text.replace("@", (" @ ", " (@) ")[variant % 2])
+        return [text.replace("@", at) for at in (" @ ", " (@) ")]
     if kind == 1:
-        return text.replace(".", (" . ", "-")[variant % 2])
-    if kind == 3:
-        return text.replace("+", ("00", "")[variant % 2], 1).lstrip()
-    return text
+        short = re.sub(r"([0-9])[0-9]*\.([0-9])[0-9]*$", r"\1.\2", text)
+        return [address.replace(".", dot) for address in (text, short) for dot in (" . ", "-")]
+    digits = re.sub("[^0-9]", "", text)
+    if kind == 2:
+        return [mark.join(re.findall("[0-9]{1,4}", digits)) for mark in (".", "/", "  ", " - ")]
+    area, middle, last = digits[-10:-7], digits[-7:-4], digits[-4:]
+    national = [f"{area}-{middle}-{last}", f"{area}.{middle}.{last}", f"({area}) {middle}-{last}", f"0{area[1:]} {area[:1]}{middle} {last}"]
+    return [text.replace("+", "00", 1), text.replace("+", "", 1), *national]
 
 
 def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,15 +287,15 @@ def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for text in batch.column(0).to_pylist():
             if not text:
                 continue
-            spans, _ = pattern_spans(text)
+            spans = pattern_spans(text)
             for lo, hi in _stretches(text):
                 inner = [s for s in spans if s[0] >= lo and s[2] <= hi]
                 digest = hashlib.blake2b(text[lo:hi].encode("utf-8", "replace"), digest_size=8).digest()
                 versions = [(text[lo:hi], [(s - lo, k, e - lo) for s, k, e in inner])]
-                if len(inner) == 1 and inner[0][1] != 2:
+                if len(inner) == 1:
                     start, kind, end = inner[0]
-                    other = _altered(text[start:end], kind, digest[0])
-                    versions.append((text[lo:start] + other + text[end:hi], [(start - lo, kind, start - lo + len(other))]))
+                    for other in _altered(text[start:end], kind):
+                        versions.append((text[lo:start] + other + text[end:hi], [(start - lo, kind, start - lo + len(other))]))
                 for k, (part, own) in enumerate(versions):
                     x, y = _classes(part)[:WINDOW], _labels(len(part), own)[:WINDOW]
                     pad = (0, WINDOW - len(x))
@@ -310,20 +319,21 @@ def _detect(texts: list[str | None], tagger: Tagger | None) -> list[tuple[list[S
     """Base spans and all spans of each text."""
     found, where, stretches = [], [], []
     for row, text in enumerate(texts):
-        base, failed = pattern_spans(text or "")
-        found.append((base, list(base), base + failed))
+        base = pattern_spans(text or "")
+        found.append((base, list(base)))
         for lo, hi in _stretches(text) if text and tagger else ():
             where.append((row, lo))
             stretches.append(_classes(text[lo:hi]))
     if stretches:
         for (row, lo), scores in zip(where, tagger.stretch_scores(stretches)):
-            _, spans, judged = found[row]
+            (base, spans), text = found[row], texts[row]
             for start, kind, end, sure in tagger.spans(scores):
                 start, end = start + lo, end + lo
-                # What a pattern has matched is settled, whether it passed or failed.
-                if sure >= CONFIDENCE and end - start >= 7 and not any(s < end and start < e for s, _, e in judged):
+                # Digits that fail for a kind fail in every form of it, and no number is cut.
+                whole = not _CUT.match(text, start) and not _CUT.match(text, end)
+                if sure >= CONFIDENCE and whole and _plausible(text[start:end], kind) and not any(s < end and start < e for s, _, e in base):
                     spans.append((start, kind, end))
-    return [(base, sorted(spans)) for base, spans, _ in found]
+    return [(base, sorted(spans)) for base, spans in found]
 
 
 def _line(spans: list[Span]) -> str:

@@ -151,8 +151,14 @@ def test_personal_data_patterns(spark, nothing):
 def test_character_tagger_learns_other_forms(spark, data_root):
     documents = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
     tagger = personal_data.train_tagger(documents)
-    (_, spans), (_, none) = personal_data._detect(["erth the 10 . 20 . 30 . 40 and of", "version 3 of the license"], tagger)
-    assert [kind for _, kind, _ in spans] in ([1], []) and none == []
+    # Made-up data: addresses and numbers that belong to nobody.
+    forms = [("10 . 20 . 30 . 40", 1), ("192-168-1-1", 1), ("4111/1111/1111/1111", 2), ("020 7946 0958", 3), ("555-123-4567", 3)]
+    before, after = "the river said that it was ", " and then we went to the"
+    found = personal_data._detect([before + form + after for form, _ in forms], tagger)
+    assert found == [([], [(len(before), kind, len(before) + len(form))]) for form, kind in forms]
+    # Digits that fail a check of their kind, and other numbers.
+    others = ["10 . 20 . 30 . 400", "4111/1111/1111/1112", "2021-03-04 12:30", "version 3 of the license"]
+    assert personal_data._detect([before + other + after for other in others], tagger) == [([], [])] * len(others)
 
 
 @pytest.mark.parametrize(("score", "label", "least"), [(quality.score_quality, "quality", 0.97), (toxicity.score_toxicity, "toxic", 0.95)])
