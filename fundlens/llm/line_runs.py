@@ -21,6 +21,8 @@ from fundlens.session import materialize
 MIN_WORDS = 50
 #: Blank lines belong to the line before them, so joining the lines restores the text.
 LINE_BREAK = r"\n(?=[^\n])"
+#: White space that ends a line, whatever the line break, does not tell lines apart.
+BLANK = " \t\n\r\v\f"
 #: Ranges of line ids ranked side by side.
 RANGE_BITS = 12
 
@@ -38,7 +40,7 @@ def _first_ranks(lines: DataFrame) -> DataFrame:
 
 def _stretches(lines: DataFrame, min_words: int) -> DataFrame:
     """Positions inside stretches of repeated lines that hold enough words."""
-    repeated = lines.join(_first_ranks(lines), "line").select("id", "pos", "words", "rank")
+    repeated = lines.join(_first_ranks(lines), "line").select("id", "pos", "at", "words", "rank")
     in_text = Window.partitionBy("id").orderBy("pos")
     found = repeated.withColumn("stretch", F.col("pos") - F.row_number().over(in_text))
     found = found.withColumn("before", F.sum("words").over(Window.partitionBy("id", "stretch").orderBy("pos")) - F.col("words"))
@@ -62,14 +64,17 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS, id_column: s
     Returns a row for each maximal run to delete: the id, ``first_line`` (from
     0), ``n_lines``, ``n_words``, and ``kept_id`` and ``kept_line``, where the
     first occurrence of its beginning stays.  A run has ``min_words`` words or
-    more, counted by spaces.  Null and empty texts have no lines.  Of rows
+    more, counted by spaces.  Blank lines and white space at the end of lines
+    make no difference; those inside a run are part of it.  Null and empty texts have no lines.  Of rows
     repeated with the same id, one is considered.  The table may be empty, and
     other columns play no part.
     """
     row_id, text = F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")
-    split = documents.select(row_id, F.posexplode(F.split(text, LINE_BREAK)).alias("pos", "text")).where("trim(text) != ''")
+    # "at" is the place among all lines, "pos" that among the lines that are not blank.
+    split = F.transform(F.split(text, LINE_BREAK), lambda line, at: F.struct(at.alias("at"), F.rtrim(line, F.lit(BLANK)).alias("text")))
+    split = documents.select(row_id, F.posexplode(F.filter(split, lambda line: line["text"] != "")).alias("pos", "of")).select("id", "pos", "of.*")
     words = (F.length(F.trim("text")) - F.length(F.replace(F.trim("text"), F.lit(" "), F.lit(""))) + 1).cast("long")
-    lines = materialize(split.select("id", "pos", F.xxhash64(F.rtrim("text")).alias("line"), words.alias("words")))
+    lines = materialize(split.select("id", "pos", "at", F.xxhash64("text").alias("line"), words.alias("words")))
     ranked = _stretches(lines, min_words).dropDuplicates(["id", "pos"])
 
     # The shortest runs with enough words that start at a line, and those that end at it.
@@ -83,30 +88,31 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS, id_column: s
     runs = starting.union(ending).distinct()
     longest = runs.agg(F.max("size")).first()[0] or 1
 
-    length, by_length = 1, ranked.select("id", "pos", F.lit(1).alias("length"), "rank")
-    level = ranked.select("id", "pos", "stretch", "rank")
+    length, by_length = 1, ranked.select("id", "pos", "at", F.lit(1).alias("length"), "rank")
+    level = ranked.select("id", "pos", "at", "stretch", "rank")
     while 2 * length <= longest:
         level = materialize(_double(level, length))
         length *= 2
-        by_length = by_length.union(level.select("id", "pos", F.lit(length).alias("length"), "rank"))
+        by_length = by_length.union(level.select("id", "pos", "at", F.lit(length).alias("length"), "rank"))
 
     half = F.pow(F.lit(2), F.floor(F.log2("size"))).cast("int")
     runs = runs.withColumn("length", half).withColumn("second", F.col("pos") + F.col("size") - F.col("length"))
     second = by_length.select("id", F.col("pos").alias("second"), "length", F.col("rank").alias("tail"))
     named = materialize(runs.join(by_length, ["id", "pos", "length"]).join(second, ["id", "second", "length"]))
     name = ["size", "rank", "tail"]
-    firsts = named.groupBy(name).agg(F.min(F.struct("id", "pos")).alias("kept"), F.count("*").alias("n")).where("n > 1")
-    later = named.join(firsts, name).where(F.struct("id", "pos") != F.col("kept"))
+    firsts = named.groupBy(name).agg(F.min(F.struct("id", "pos", "at")).alias("kept"), F.count("*").alias("n")).where("n > 1")
+    later = named.join(firsts, name).where(F.struct("id", "pos", "at") != F.col("kept"))
 
     step = F.explode(F.sequence(F.lit(0), F.col("size").cast("int") - 1))
     gone = later.select("id", "pos", "kept", step.alias("step")).select("id", (F.col("pos") + F.col("step")).alias("pos"), "kept", "step")
-    gone = gone.groupBy("id", "pos").agg(F.min(F.struct("step", "kept")).alias("from")).join(ranked.select("id", "pos", "words"), ["id", "pos"])
+    gone = gone.groupBy("id", "pos").agg(F.min(F.struct("step", "kept")).alias("from")).join(ranked.select("id", "pos", "at", "words"), ["id", "pos"])
     gone = gone.withColumn("run", F.col("pos") - F.row_number().over(Window.partitionBy("id").orderBy("pos")))
+    n_lines = (F.max("at") - F.min("at") + 1).cast("long")
     merged = gone.groupBy("id", "run").agg(
-        F.min("pos").cast("int").alias("first_line"), F.count("*").alias("n_lines"), F.sum("words").alias("n_words"), F.min_by("from.kept", "pos").alias("kept")
+        F.min("at").cast("int").alias("first_line"), n_lines.alias("n_lines"), F.sum("words").alias("n_words"), F.min_by("from.kept", "pos").alias("kept")
     )
     return merged.select(
-        F.col("id").alias(id_column), "first_line", "n_lines", "n_words", F.col("kept.id").alias("kept_id"), F.col("kept.pos").cast("int").alias("kept_line")
+        F.col("id").alias(id_column), "first_line", "n_lines", "n_words", F.col("kept.id").alias("kept_id"), F.col("kept.at").cast("int").alias("kept_line")
     )
 
 
@@ -122,4 +128,4 @@ def delete_repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS, id_co
     left = F.array_join(F.filter(F.split(F.col(text_column), LINE_BREAK), lambda line, pos: ~inside(pos)), "\n")
     joined = documents.join(cuts, F.col(id_column) == F.col("_cut_id"), "left")
     joined = joined.withColumn(text_column, F.when(F.col("_cuts").isNull(), F.col(text_column)).otherwise(left))
-    return joined.where(F.col("_cuts").isNull() | (F.trim(text_column) != "")).select(*documents.columns)
+    return joined.where(F.col("_cuts").isNull() | (F.trim(F.col(text_column), F.lit(BLANK)) != "")).select(*documents.columns)

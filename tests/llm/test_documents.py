@@ -101,6 +101,16 @@ def test_repeated_runs(spark, documents, nothing):
     assert [(r.doc_id, r.first_line, r.n_lines) for r in found] == [(1, 1, 6)]
 
 
+def test_runs_with_blank_lines_and_other_line_ends(spark):
+    passage, short = prose(70, 60), [prose(k, 10) for k in range(71, 77)]
+    texts = [passage + "\n\nfirst", "second\n" + passage, passage + " \t\r\n\r\n", "\n".join(short), "third\n" + "\r\n \r\n".join(short) + "\n\nfourth"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: tuple(r)[1:] for r in line_runs.repeated_runs(frame).collect()}
+    assert found == {1: (1, 1, 60, 0, 0), 2: (0, 1, 60, 0, 0), 4: (1, 11, 60, 3, 0)}
+    left = {k: r.text for k, r in rows(line_runs.delete_repeated_runs(frame)).items()}
+    assert left == {0: texts[0], 1: "second", 3: texts[3], 4: "third\nfourth"}
+
+
 def test_benchmark_passages(spark, documents, nothing):
     # Made-up items: one quoted with small changes, one not quoted, a null and a short one.
     quoted = prose(4, 60)[20:220]
