@@ -72,10 +72,13 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS, id_column: s
     row_id, text = F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")
     # "at" is the place among all lines, "pos" that among the lines that are not blank.
     split = F.transform(F.split(text, LINE_BREAK), lambda line, at: F.struct(at.alias("at"), F.rtrim(line, F.lit(BLANK)).alias("text")))
-    split = documents.select(row_id, F.posexplode(F.filter(split, lambda line: line["text"] != "")).alias("pos", "of")).select("id", "pos", "of.*")
-    words = (F.length(F.trim("text")) - F.length(F.replace(F.trim("text"), F.lit(" "), F.lit(""))) + 1).cast("long")
-    lines = materialize(split.select("id", "pos", "at", F.xxhash64("text").alias("line"), words.alias("words")))
-    ranked = _stretches(lines, min_words).dropDuplicates(["id", "pos"])
+    words = lambda line: (F.length(F.trim(line)) - F.length(F.replace(F.trim(line), F.lit(" "), F.lit(""))) + 1).cast("long")
+    hashed = lambda line: F.struct(line["at"].alias("at"), F.xxhash64(line["text"]).alias("line"), words(line["text"]).alias("words"))
+    rows = documents.select(row_id, F.transform(F.filter(split, lambda line: line["text"] != ""), hashed).alias("lines"))
+    # The lines of one whole row for each id, before any are counted.
+    rows = rows.groupBy("id").agg(F.min("lines").alias("lines"))
+    lines = materialize(rows.select("id", F.posexplode("lines").alias("pos", "of")).select("id", "pos", "of.*"))
+    ranked = _stretches(lines, min_words)
 
     # The shortest runs with enough words that start at a line, and those that end at it.
     place = Window.partitionBy("id", "stretch")

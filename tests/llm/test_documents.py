@@ -111,6 +111,14 @@ def test_runs_with_blank_lines_and_other_line_ends(spark):
     assert left == {0: texts[0], 1: "second", 3: texts[3], 4: "third\nfourth"}
 
 
+def test_runs_in_documents_with_repeated_rows(spark):
+    passage = "\n".join(prose(k, 10) for k in range(80, 90))
+    texts = [(0, passage + "\nfirst"), (1, "second\n" + passage), (1, "second\n" + passage), (2, prose(90, 70)), (2, prose(90, 70))]
+    frame = spark.createDataFrame(texts, "doc_id long, text string")
+    assert [tuple(r) for r in line_runs.repeated_runs(frame).collect()] == [(1, 1, 10, 100, 0, 0)]
+    assert sorted(map(tuple, line_runs.delete_repeated_runs(frame).collect())) == [texts[0], (1, "second"), (1, "second"), *texts[3:]]
+
+
 def test_benchmark_passages(spark, documents, nothing):
     # Made-up items: one quoted with small changes, one not quoted, a null and a short one.
     quoted = prose(4, 60)[20:220]
