@@ -13,8 +13,10 @@ from fundlens.llm import (
     piece_tokenizer,
     quality,
     sharding,
+    simhash,
     toxicity,
     vector_search,
+    whitening,
 )
 
 
@@ -68,3 +70,15 @@ def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages of the documents that match a benchmark item."""
     return decontamination.benchmark_passages(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document, in hex, and the component it belongs to."""
+    found = simhash.simhash_duplicates(_table(spark, source_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight whitened components of every embedding; a deviation too large for a long is null."""
+    found = whitening.whitened_components(_table(spark, source_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
