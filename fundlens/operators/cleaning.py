@@ -155,25 +155,36 @@ def clean_scheme_performance(perf: DataFrame) -> DataFrame:
     )
 
 
+#: Other headers of the warehouse's columns.
+COLUMN_ALIASES = {
+    "amount_inr": "amount",
+    "transaction_amount": "amount",
+    "amt": "amount",
+    "date": "date_key",
+    "amfi": "amfi_code",
+    "scheme_code": "amfi_code",
+    "risk_category": "risk_grade",
+    "return_1yr_pct": "return_1y",
+    "return_3yr_pct": "return_3y",
+    "return_5yr_pct": "return_5y",
+    "expense_ratio_pct": "expense_ratio",
+}
+
+
 def normalize_columns(df: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
-    """Trim and lower-case headers, then apply the known column aliases."""
-    default = {
-        "amount_inr": "amount",
-        "transaction_amount": "amount",
-        "amt": "amount",
-        "date": "date_key",
-        "amfi": "amfi_code",
-        "scheme_code": "amfi_code",
-        "risk_category": "risk_grade",
-        "return_1yr_pct": "return_1y",
-        "return_3yr_pct": "return_3y",
-        "return_5yr_pct": "return_5y",
-        "expense_ratio_pct": "expense_ratio",
-    }
-    mapping = {**default, **(aliases or {})}
-    renamed = df.toDF(*[c.strip().lower() for c in df.columns])
-    present = {k: v for k, v in mapping.items() if k in renamed.columns and v not in renamed.columns}
-    return renamed.withColumnsRenamed(present) if present else renamed
+    """Trim and lower-case headers, then apply the known column aliases.
+
+    Where several headers mean one column, its value is the first that is not
+    NULL: the column's own name counts before its aliases, these from left to right.
+    """
+    mapping = {**COLUMN_ALIASES, **(aliases or {})}
+    headers = [c.strip().lower() for c in df.columns]
+    same: dict[str, list[str]] = {}
+    numbered = df.toDF(*[f"c{k}" for k in range(len(headers))])
+    for k, header in sorted(enumerate(headers), key=lambda h: h[1] in mapping):
+        same.setdefault(mapping.get(header, header), []).append(f"c{k}")
+    order = dict.fromkeys(mapping.get(header, header) for header in headers)
+    return numbered.select(*[F.coalesce(*same[name]).alias(name) for name in order])
 
 
 def conform_to_schema(df: DataFrame, schema, required: list[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.operators.asof import as_of
 from fundlens.session import materialize
 
 BUY_TYPES = ["SIP", "Lumpsum"]
@@ -425,3 +426,19 @@ def investor_churn(txns: DataFrame, master: DataFrame) -> DataFrame:
         .groupBy("fund_house", "month")
         .agg(F.count_distinct("investor_id").alias("churned_investors"))
     )
+
+
+def unit_allotment_audit(txns: DataFrame, observed: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Transactions whose booked units don't fit the fund's NAV of that day.
+
+    ``problem`` is 'no_nav' (the fund has no NAV in force that day),
+    'missing_units', or 'mismatch' if the units are off by more than
+    ``tolerance`` of amount / NAV.  Other transactions have no row.
+    """
+    priced = as_of(txns.where(F.col("transaction_date").isNotNull()), observed, "amfi_code", "nav", on="transaction_date")
+    priced = priced.withColumn("expected_units", F.col("amount") / F.col("nav"))
+    missing = F.col("units").isNull() | F.isnan("units")
+    off = F.abs(F.col("units") - F.col("expected_units")) > tolerance * F.col("expected_units")
+    problem = F.when(F.col("nav").isNull(), "no_nav").when(missing, "missing_units").when(off, "mismatch")
+    columns = ["transaction_id", "investor_id", "amfi_code", "transaction_date", "problem", "units", "expected_units"]
+    return priced.withColumn("problem", problem).where("problem is not null").select(*columns)

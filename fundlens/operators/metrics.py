@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -278,3 +279,27 @@ def rolling_one_year_returns(filled: DataFrame, days: int = 365) -> DataFrame:
         (F.col("nav") / prev_nav - 1).alias("return_1y"),
     )
     return out.where(F.col("_prev_date") == F.date_sub(F.col("date"), days)).drop("_prev_date")
+
+
+def var_backtest(returns: DataFrame, level: float = 0.95, window: int = 365) -> DataFrame:
+    """How often each fund's next return fell below its historical value at risk.
+
+    The forecast for a return is the percentile of the ``window`` returns just
+    before it.  A fund's series is bounded by the calendar, so it fits one
+    task; there the window is kept in order while it slides, which costs a
+    search for each day instead of a sort.
+    """
+
+    def test(key: tuple, fund: pd.DataFrame) -> pd.DataFrame:
+        series = fund.sort_values("date")["daily_return"].reset_index(drop=True)
+        forecast = series.rolling(window).quantile(1 - level).shift(1)
+        tested = forecast.notna()
+        if not tested.any():
+            return pd.DataFrame(columns=["amfi_code", "days_tested", "breaches", "mean_excess_loss"])
+        excess = (forecast - series)[tested]
+        excess, days = excess[excess > 1e-12], int(tested.sum())
+        return pd.DataFrame({"amfi_code": [key[0]], "days_tested": [days], "breaches": [len(excess)], "mean_excess_loss": [excess.mean() if len(excess) else None]})
+
+    rows = returns.where(F.col("daily_return").isNotNull()).select("amfi_code", "date", "daily_return")
+    found = rows.groupBy("amfi_code").applyInPandas(test, "amfi_code long, days_tested long, breaches long, mean_excess_loss double")
+    return found.select("amfi_code", "days_tested", "breaches", (F.col("breaches") / F.col("days_tested")).alias("breach_rate"), "mean_excess_loss")

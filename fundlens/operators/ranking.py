@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.session import materialize
+
 # Composite score weights over the percentile ranks.
 SCORE_WEIGHTS = {
     "rank_cagr": 0.30,
@@ -93,9 +95,12 @@ def top_scored_funds(scorecard: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def recommend_peers(master: DataFrame, scorecard: DataFrame, n: int = 3) -> DataFrame:
+def recommend_peers(master: DataFrame, scorecard: DataFrame, n: int = 3, targets: DataFrame | None = None) -> DataFrame:
     """For every scored fund, the ``n`` best other funds of its category.
 
+    ``targets``, a table with an ``amfi_code``, limits the funds that get
+    recommendations; a code that is not scored gets none.
+
     Peers are ordered by score descending, expense ascending and code, NULLs
     last.  Each category is first cut to its best ``n + 1`` funds, so the
     join to the targets produces at most ``n + 1`` rows per target instead of
@@ -114,8 +119,8 @@ def recommend_peers(master: DataFrame, scorecard: DataFrame, n: int = 3) -> Data
     best = pool.withColumn(
         "_cat_rank", F.row_number().over(Window.partitionBy("category").orderBy(*order))
     ).where(F.col("_cat_rank") <= n + 1)
-    targets = pool.select(F.col("amfi_code").alias("target_amfi_code"), "category")
-    cand = targets.join(best, "category").where(F.col("amfi_code") != F.col("target_amfi_code"))
+    wanted = pool if targets is None else pool.join(targets.select("amfi_code"), "amfi_code", "left_semi")
+    cand = wanted.select(F.col("amfi_code").alias("target_amfi_code"), "category").join(best, "category").where(F.col("amfi_code") != F.col("target_amfi_code"))
     ranked = cand.withColumn(
         "peer_rank",
         F.row_number().over(Window.partitionBy("target_amfi_code").orderBy("_cat_rank")).cast("int"),
@@ -156,3 +161,34 @@ def rebased_comparison(
         F.lit(index_name).alias("key"), "date", F.col("close_value").alias("value")
     )
     return rebase(funds.unionByName(index), "key", "value", start)
+
+
+def recommend_to_investors(positions: DataFrame, latest_nav: DataFrame, master: DataFrame, scorecard: DataFrame, n: int = 3) -> DataFrame:
+    """For every investor, the ``n`` best funds they don't hold, in the category of their largest holding.
+
+    Funds are numbered within their category from the best score down.  An
+    investor who holds h funds of a category finds the ``n`` best others among
+    its first h + n numbers, so only those numbers are looked up, and no
+    investor is joined with a whole category.
+    """
+    pool = (
+        master.select("amfi_code", "category", "expense_ratio_pct")
+        .distinct()
+        .join(scorecard.select("amfi_code", "scheme_name", "composite_score"), "amfi_code")
+    )
+    best_first = [F.round("composite_score", 9).desc_nulls_last(), F.col("expense_ratio_pct").asc_nulls_last(), F.col("amfi_code").asc()]
+    pool = pool.withColumn("number", F.row_number().over(Window.partitionBy("category").orderBy(*best_first)))
+    pool = materialize(pool.select("amfi_code", "category", "number", "scheme_name", "composite_score"))
+
+    held = positions.where(F.col("net_units") > 0.0005).select("investor_id", "amfi_code", "net_units")
+    held = held.join(pool.select("amfi_code", "category", "number").join(latest_nav, "amfi_code", "left"), "amfi_code")
+    size = F.struct((F.col("net_units") * F.col("latest_nav")).alias("value"), (-F.col("amfi_code")).alias("code"), "category")
+    investors = held.groupBy("investor_id").agg(F.max(size).alias("top"), F.collect_list(F.struct("category", "number")).alias("held"))
+    own = F.transform(F.filter("held", lambda h: h["category"] == F.col("top.category")), lambda h: h["number"])
+    wanted = F.slice(F.array_except(F.sequence(F.lit(1), F.size("own") + n), "own"), 1, n)
+    wanted = investors.withColumn("own", own).select(
+        "investor_id", (-F.col("top.code")).alias("target_amfi_code"), F.col("top.category").alias("category"), F.posexplode(wanted).alias("place", "number")
+    )
+    return wanted.join(pool, ["category", "number"]).select(
+        "investor_id", (F.col("place") + 1).alias("position"), "target_amfi_code", "amfi_code", "scheme_name", "composite_score"
+    )

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.operators.asof import as_of
 from fundlens.operators.cleaning import observed_nav
 
 MARKET_INDEX = "NIFTY50"
@@ -113,3 +116,33 @@ def benchmark_aligned_returns(nav_raw: DataFrame, bench_raw: DataFrame, min_obs:
     return align_to_benchmark(
         daily_fund_returns(nav_raw), benchmark_daily_returns(bench_raw), min_obs
     )
+
+
+def yearly_returns_vs_benchmark(observed: DataFrame, closes: DataFrame, master: DataFrame, until: dt.date) -> DataFrame:
+    """Each fund's return per calendar year beside that of its own benchmark.
+
+    ``observed`` has a NAV per fund and date, ``closes`` a close per
+    ``index_name`` and date, ``master`` the fund's ``benchmark``.  A year runs
+    from the fund's last day of the year before, or its first day, to its last
+    day in the year.  Only these few dates of a fund are priced, each as of the
+    latest NAV and close.  ``until`` is a date that no NAV is later than.
+    """
+    ranges = observed.groupBy("amfi_code").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    years = F.sequence(F.year("first"), F.year("last"))
+    ends = F.transform(years, lambda y: F.struct(y.alias("year"), F.least(F.make_date(y, F.lit(12), F.lit(31)), F.col("last")).alias("date")))
+    start = F.array(F.struct((F.year("first") - 1).alias("year"), F.col("first").alias("date")))
+    points = ranges.join(master.select("amfi_code", "benchmark").distinct(), "amfi_code")
+    points = points.select("amfi_code", "benchmark", F.inline(F.concat(start, ends)))
+    points = as_of(points, observed, "amfi_code", "nav")
+    points = as_of(points, closes.withColumnRenamed("index_name", "benchmark"), "benchmark", "close_value", until=until)
+    before = lambda c: F.lag(c).over(Window.partitionBy("amfi_code").orderBy("year"))
+    found = points.select(
+        "amfi_code",
+        "year",
+        "benchmark",
+        before("date").alias("start_date"),
+        F.col("date").alias("end_date"),
+        (F.col("nav") / before("nav") - 1).alias("fund_return"),
+        (F.col("close_value") / before("close_value") - 1).alias("benchmark_return"),
+    )
+    return found.where("start_date is not null").withColumn("excess_return", F.col("fund_return") - F.col("benchmark_return"))

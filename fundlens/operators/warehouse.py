@@ -168,3 +168,28 @@ def redemption_outflows(txns: DataFrame) -> DataFrame:
 
 def category_scheme_counts(funds: DataFrame) -> DataFrame:
     return funds.groupBy("category").agg(F.count(F.lit(1)).alias("unique_schemes_count"))
+
+
+def fund_asset_walk(txns: DataFrame, nav: DataFrame) -> DataFrame:
+    """Each fund's assets per month: opening value, money flows, market effect and closing value.
+
+    Transactions are summed per fund and month first.  The running balance then
+    has a row for every month with a NAV or a transaction, so that months
+    without transactions and units bought before the first NAV count as well.
+    """
+    month = lambda c: F.date_format(c, "yyyy-MM").alias("month")
+    sign = F.when(F.col("transaction_type") == "Redemption", -1).otherwise(1)
+    units, zero = F.nanvl("units", F.lit(None).cast("double")), F.lit(0.0)
+    flows = txns.where(F.col("transaction_date").isNotNull()).groupBy("amfi_code", month("transaction_date")).agg(
+        F.sum(sign * F.coalesce(units, zero)).alias("units"),
+        F.sum(F.when(units.isNotNull(), sign * F.col("amount")).otherwise(zero)).alias("net_flow"),
+        F.sum(F.when(units.isNull(), sign * F.col("amount")).otherwise(zero)).alias("unitless_flow"),
+    )
+    last_nav = nav.groupBy("amfi_code", month("date_key")).agg(F.max_by("nav", "date_key").alias("nav"))
+    months = last_nav.join(flows, ["amfi_code", "month"], "full").na.fill(0.0, ["units", "net_flow", "unitless_flow"])
+    in_order = Window.partitionBy("amfi_code").orderBy("month")
+    held = F.sum("units").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    months = months.withColumn("closing_value", held * F.col("nav")).where(F.col("nav").isNotNull())
+    months = months.withColumn("opening_value", F.lag("closing_value").over(in_order))
+    effect = F.col("closing_value") - F.col("opening_value") - F.col("net_flow")
+    return months.select("amfi_code", "month", "opening_value", "net_flow", "unitless_flow", effect.alias("market_effect"), "closing_value")

@@ -31,26 +31,34 @@ def _roots(times: np.ndarray, flows: np.ndarray, lo: float, hi: float) -> list[f
     Scaled by ``exp(u * t)`` for a time t between two flows of opposite sign,
     the sum has the same roots, and its slope has one change of sign less.  The
     roots of that slope are the turning points; between them lies at most one
-    root each.
+    root each.  So slopes are taken until none changes its sign, and roots are
+    found from the last slope back to the sum itself.
     """
-    keep = flows != 0
-    times, flows = times[keep], flows[keep]
-    changes = _changes(flows)
-    if not len(changes):
-        return []
-    middle = (times[changes[0]] + times[changes[0] + 1]) / 2
-    shifted = times - middle
-    value = lambda u: float(np.exp(-u * shifted) @ flows)
-    turns = [lo, *_roots(times, -shifted * flows, lo, hi), hi]
-    values = [value(u) for u in turns]
-    found = [u for u, v in zip(turns[1:-1], values[1:-1]) if v == 0]
-    for a, b, at_a, at_b in zip(turns, turns[1:], values, values[1:]):
-        if at_a * at_b < 0:
-            for _ in range(STEPS):
-                middle = (a + b) / 2
-                a, b = (middle, b) if value(middle) * at_a > 0 else (a, middle)
-            found.append((a + b) / 2)
-    return sorted(found)
+    slopes = []
+    while True:
+        keep = flows != 0
+        times, flows = times[keep], flows[keep]
+        changes = _changes(flows)
+        if not len(changes):
+            break
+        shifted = times - (times[changes[0]] + times[changes[0] + 1]) / 2
+        slopes.append((shifted, flows))
+        flows = -shifted * flows
+        flows = flows / np.abs(flows).max()
+    found: list[float] = []
+    for shifted, flows in reversed(slopes):
+        value = lambda u: float(np.exp(-u * shifted) @ flows)
+        turns = [lo, *found, hi]
+        values = [value(u) for u in turns]
+        found = [u for u, v in zip(turns[1:-1], values[1:-1]) if v == 0]
+        for a, b, at_a, at_b in zip(turns, turns[1:], values, values[1:]):
+            if at_a * at_b < 0:
+                for _ in range(STEPS):
+                    middle = (a + b) / 2
+                    a, b = (middle, b) if value(middle) * at_a > 0 else (a, middle)
+                found.append((a + b) / 2)
+        found.sort()
+    return found
 
 
 def npv_root(times: np.ndarray, flows: np.ndarray, lo: float = RATE_LOW, hi: float = RATE_HIGH) -> float | None:

@@ -7,13 +7,24 @@ and writes them where the warehouse queries read them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundlens.functions.text import normalize_kyc, normalize_txn_type, parse_dates, parse_plain_decimal
-from fundlens.operators.cleaning import conform_to_schema, dedupe_rows, normalize_columns
-from fundlens.operators.warehouse import day_key_id
+from fundlens.operators import warehouse as wh
+from fundlens.operators.cleaning import (
+    COLUMN_ALIASES,
+    clean_nav_history,
+    clean_scheme_performance,
+    clean_transactions,
+    conform_to_schema,
+    dedupe_rows,
+    normalize_columns,
+)
+from fundlens.sources.schemas import RAW_TABLES
 from fundlens.sources.tables import read_csv_dataset, write_table
 
 #: Columns of each table that files can be loaded into.
@@ -62,5 +73,60 @@ def load_csv(
     if table == "fact_transactions":
         rows = rows.where(F.col("amount") > 0)
     for key in {"nav_id", "aum_id"} & set(rows.columns):
-        rows = rows.withColumn(key, day_key_id(F.col("amfi_code"), F.col("date_key")))
+        rows = rows.withColumn(key, wh.day_key_id(F.col("amfi_code"), F.col("date_key")))
     return write_table(rows, f"{warehouse_dir.rstrip('/')}/{table}", mode=mode)
+
+
+#: Warehouse table made from each feed, and its columns besides the ids that follow from them.
+FEEDS = {
+    "fund_master": ("dim_fund", ["amfi_code", "fund_house", "scheme_name", "category", "sub_category", "risk_grade", "plan"]),
+    "nav_history": ("fact_nav", ["amfi_code", "date_key", "nav"]),
+    "investor_transactions": (
+        "fact_transactions",
+        ["transaction_id", "investor_id", "amfi_code", "transaction_date", "transaction_type", "amount", "units", "state", "kyc_status"],
+    ),
+    "scheme_performance": (
+        "fact_performance",
+        ["amfi_code", "return_1y", "return_3y", "return_5y", "expense_ratio", "expense_ratio_anomaly"],
+    ),
+}
+
+
+def read_feed(spark: SparkSession, csv_path: str, feed: str) -> DataFrame:
+    """A CSV export of a raw feed, with the feed's own columns and types, however its headers are spelt.
+
+    Columns that the file lacks and values that do not fit are NULL.
+    """
+    rows = normalize_columns(read_csv_dataset(spark, csv_path, infer=False))
+    schema = RAW_TABLES[feed]
+    named = T.StructType([T.StructField(COLUMN_ALIASES.get(field.name, field.name), field.dataType) for field in schema])
+    return conform_to_schema(rows, named, []).toDF(*schema.names)
+
+
+def column_fill(table: DataFrame, name: str, columns: list[str]) -> DataFrame:
+    """Rows, filled values and distinct values of each column."""
+    counts = [F.struct(F.lit(c).alias("column_name"), F.count(c).alias("filled_values"), F.count_distinct(c).alias("distinct_values")) for c in columns]
+    found = table.agg(F.count(F.lit(1)).alias("rows_loaded"), F.array(*counts).alias("of"))
+    return found.select(F.lit(name).alias("table_name"), "rows_loaded", F.inline("of")).select(
+        "table_name", "column_name", "rows_loaded", "filled_values", "distinct_values"
+    )
+
+
+def load_feeds(spark: SparkSession, csv_dir: str, warehouse_dir: str) -> DataFrame:
+    """Load CSV exports of the four main feeds into the warehouse; return how full each column is.
+
+    Each feed is read from ``<csv_dir>/<feed>``, cleaned like the Parquet feeds
+    and replaces its table, so that loading the same files again changes
+    nothing.  NAVs are checked and filled to every calendar day.
+    """
+    build = {
+        "fund_master": lambda rows: wh.dim_fund(dedupe_rows(rows)),
+        "nav_history": lambda rows: wh.fact_nav(clean_nav_history(rows)),
+        "investor_transactions": lambda rows: wh.fact_transactions(clean_transactions(rows)),
+        "scheme_performance": lambda rows: wh.fact_performance(clean_scheme_performance(rows)),
+    }
+    filled = []
+    for feed, (table, columns) in FEEDS.items():
+        rows = build[feed](read_feed(spark, f"{csv_dir.rstrip('/')}/{feed}", feed))
+        filled.append(column_fill(write_table(rows, f"{warehouse_dir.rstrip('/')}/{table}"), table, columns))
+    return reduce(DataFrame.unionByName, filled)

@@ -126,6 +126,8 @@ def load_new_transactions(spark: SparkSession, raw_txns: DataFrame, table_path:
         new = new.where(F.col("transaction_id") <= newest)
         upsert_batch(spark, clean_transaction_rows(dedupe_rows(new)), table_path)
         _write_log(spark, table_path, "loaded", last_id=newest)
+    elif last is None:  # nothing has arrived yet, and there is no table
+        return clean_transaction_rows(new).select(*FACT_COLUMNS)
     return spark.read.parquet(table_path).select(*FACT_COLUMNS)
 
 

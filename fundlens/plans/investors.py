@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.operators import investors as inv
+from fundlens.operators.gains import realised_gains
+from fundlens.operators.ranking import fund_scorecard, recommend_to_investors
 from fundlens.operators.xirr import investor_xirr as solve_xirr
 from fundlens.plans import inputs
 from fundlens.session import materialize
@@ -104,3 +106,21 @@ def fund_flow_persistence(spark: SparkSession, source_dir: str) -> DataFrame:
 def investor_churn(spark: SparkSession, source_dir: str) -> DataFrame:
     """Investors who emptied a holding, per fund house and month."""
     return inv.investor_churn(inputs.transactions(spark, source_dir, "amfi_code", "investor_id", "transaction_date", "transaction_type", "units"), inputs.master(spark, source_dir))
+
+
+def realised_gains_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Realised gain of every redemption, selling the units bought first."""
+    return realised_gains(inputs.transactions(spark, source_dir, "investor_id", "amfi_code", "transaction_date", "transaction_type", "units"))
+
+
+def unit_allotment_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions whose units don't fit the fund's NAV of that day."""
+    txns = inputs.transactions(spark, source_dir, "investor_id", "amfi_code", "transaction_date", "units")
+    return inv.unit_allotment_audit(txns, inputs.observed_nav(spark, source_dir))
+
+
+def investor_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three funds for every investor, from the category of their largest holding and not held yet."""
+    latest = inv.latest_nav(inputs.observed_nav(spark, source_dir))
+    scores = fund_scorecard(inputs.fund_metrics(spark, source_dir))
+    return recommend_to_investors(investor_positions(spark, source_dir), latest, inputs.master(spark, source_dir), scores)

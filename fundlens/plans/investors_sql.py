@@ -1,7 +1,7 @@
 """Check SQL (DuckDB dialect) for the investor jobs, used by the tests."""
 
 from fundlens.plans.cleaning_sql import CLEAN_TRANSACTIONS
-from fundlens.plans.performance_sql import FILLED_NAV
+from fundlens.plans.performance_sql import FILLED_NAV, FUND_SCORECARD
 
 T = f"({CLEAN_TRANSACTIONS})"
 
@@ -164,3 +164,42 @@ FROM p JOIN (SELECT DISTINCT amfi_code, fund_house FROM fund_master) f ON p.amfi
 WHERE p.held <= 0 AND p.prev_held > 0
 GROUP BY 1, 2
 """
+
+UNIT_ALLOTMENT_AUDIT = f"""
+WITH priced AS (
+    SELECT t.*, nav, amount / nav AS expected_units
+    FROM {T} t LEFT JOIN ({FILLED_NAV}) f ON f.amfi_code = t.amfi_code AND f.date = t.transaction_date
+    WHERE transaction_date IS NOT NULL
+),
+judged AS (
+    SELECT *, CASE WHEN nav IS NULL THEN 'no_nav' WHEN units IS NULL OR isnan(units) THEN 'missing_units'
+                   WHEN abs(units - expected_units) > 0.01 * expected_units THEN 'mismatch' END AS problem
+    FROM priced
+)
+SELECT transaction_id, investor_id, amfi_code, transaction_date, problem, units, expected_units
+FROM judged WHERE problem IS NOT NULL
+"""
+
+INVESTOR_RECOMMENDATIONS = f"""
+WITH pool AS (
+    SELECT m.amfi_code, m.category, m.expense_ratio_pct, s.scheme_name, s.composite_score
+    FROM (SELECT DISTINCT amfi_code, category, expense_ratio_pct FROM fund_master) m
+    JOIN ({FUND_SCORECARD}) s ON m.amfi_code = s.amfi_code
+),
+held AS (SELECT investor_id, amfi_code, net_units FROM ({INVESTOR_POSITIONS}) p WHERE net_units > 0.0005),
+latest AS (SELECT amfi_code, arg_max(nav, date) AS nav FROM ({FILLED_NAV}) f GROUP BY amfi_code),
+targets AS (
+    SELECT investor_id, h.amfi_code AS target_amfi_code, category
+    FROM held h JOIN pool p ON p.amfi_code = h.amfi_code JOIN latest l ON l.amfi_code = h.amfi_code
+    QUALIFY row_number() OVER (PARTITION BY investor_id ORDER BY net_units * nav DESC, h.amfi_code) = 1
+),
+ranked AS (
+    SELECT t.investor_id, target_amfi_code, p.amfi_code, scheme_name, composite_score,
+           row_number() OVER (PARTITION BY t.investor_id ORDER BY round(composite_score, 9) DESC NULLS LAST,
+                              expense_ratio_pct ASC NULLS LAST, p.amfi_code) AS position
+    FROM targets t JOIN pool p ON p.category = t.category
+    WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.investor_id = t.investor_id AND h.amfi_code = p.amfi_code)
+)
+SELECT investor_id, CAST(position AS INTEGER) AS position, target_amfi_code, amfi_code, scheme_name, composite_score
+FROM ranked WHERE position <= 3
+"""

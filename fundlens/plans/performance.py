@@ -170,3 +170,16 @@ def report_csv_export(spark: SparkSession, source_dir: str, output_dir: str | No
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+def var_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each fund's loss exceeded its 95% value at risk of the year before."""
+    return metrics.var_backtest(_calendar_returns(spark, source_dir))
+
+
+def fund_vs_own_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fund's return per calendar year against the index its master row names."""
+    closes = inputs.raw(spark, source_dir, "benchmark_indices").where("close_value is not null")
+    closes = closes.groupBy("index_name", "date").agg(F.max("close_value").alias("close_value"))
+    last_day = inputs.raw(spark, source_dir, "nav_history").agg(F.max("date")).first()[0]
+    return returns.yearly_returns_vs_benchmark(inputs.observed_nav(spark, source_dir), closes, inputs.master(spark, source_dir), last_day)

@@ -281,3 +281,41 @@ SELECT 'fund_scorecard' AS report_name, (SELECT count(*) FROM ({FUND_SCORECARD})
 UNION ALL SELECT 'alpha_beta_report', (SELECT count(*) FROM ({ALPHA_BETA_REPORT}) b)
 UNION ALL SELECT 'var_cvar_report', (SELECT count(*) FROM ({VAR_CVAR_REPORT}) c)
 """
+
+VAR_BACKTEST = f"""
+WITH r AS (
+    SELECT amfi_code, daily_return,
+           quantile_cont(daily_return, 0.05) OVER before AS forecast, count(*) OVER before AS earlier
+    FROM ({CALENDAR_RETURNS}) c WHERE daily_return IS NOT NULL
+    WINDOW before AS (PARTITION BY amfi_code ORDER BY date ROWS BETWEEN 365 PRECEDING AND 1 PRECEDING)
+)
+SELECT amfi_code, count(*) AS days_tested, count(*) FILTER (WHERE forecast - daily_return > 1e-12) AS breaches,
+       count(*) FILTER (WHERE forecast - daily_return > 1e-12) / count(*) AS breach_rate,
+       avg(forecast - daily_return) FILTER (WHERE forecast - daily_return > 1e-12) AS mean_excess_loss
+FROM r WHERE earlier = 365 GROUP BY amfi_code
+"""
+
+FUND_VS_OWN_BENCHMARK = f"""
+WITH filled AS ({FILLED_NAV}),
+years AS (
+    SELECT amfi_code, CAST(year(date) AS INTEGER) AS year, min(date) AS first_day, max(date) AS end_date
+    FROM filled GROUP BY 1, 2
+),
+spans AS (
+    SELECT y.amfi_code, year, benchmark, end_date,
+           coalesce(lag(end_date) OVER (PARTITION BY y.amfi_code ORDER BY year), first_day) AS start_date
+    FROM years y JOIN (SELECT DISTINCT amfi_code, benchmark FROM fund_master) m ON m.amfi_code = y.amfi_code
+),
+closes AS (SELECT * FROM benchmark_indices WHERE close_value IS NOT NULL),
+found AS (
+    SELECT s.*, b.nav AS nav_end, a.nav AS nav_start,
+           (SELECT arg_max(close_value, date) FROM closes c WHERE c.index_name = s.benchmark AND c.date <= s.end_date)
+             / (SELECT arg_max(close_value, date) FROM closes c WHERE c.index_name = s.benchmark AND c.date <= s.start_date)
+             - 1 AS benchmark_return
+    FROM spans s JOIN filled a ON a.amfi_code = s.amfi_code AND a.date = s.start_date
+    JOIN filled b ON b.amfi_code = s.amfi_code AND b.date = s.end_date
+)
+SELECT amfi_code, year, benchmark, start_date, end_date, nav_end / nav_start - 1 AS fund_return, benchmark_return,
+       nav_end / nav_start - 1 - benchmark_return AS excess_return
+FROM found
+"""

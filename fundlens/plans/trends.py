@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundlens.operators import cleaning
 from fundlens.operators import trends as tr
+from fundlens.operators.findings import findings_markdown, market_findings
+from fundlens.operators.investors import SIP_TYPE, age_group_mix
+from fundlens.operators.portfolio import sector_allocation
+from fundlens.operators.warehouse import state_totals
 from fundlens.plans import inputs
+from fundlens.session import materialize, run_dir
+from fundlens.sources.reports import replace_text_file
 
 
 def _deduped(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -71,3 +78,24 @@ def trailing_returns_vs_reported(spark: SparkSession, source_dir: str) -> DataFr
 def return_correlation_first10(spark: SparkSession, source_dir: str) -> DataFrame:
     """Correlation matrix of daily returns of the first ten funds by name."""
     return tr.return_correlation(inputs.observed_nav(spark, source_dir), inputs.master(spark, source_dir))
+
+
+def market_findings_report(spark: SparkSession, source_dir: str, report_path: str | None = None) -> DataFrame:
+    """Compute the findings of the management report and write it as Markdown, in place of the last one."""
+    txns = materialize(inputs.transactions(spark, source_dir, "age_group", "state", "transaction_type"))
+    findings = materialize(
+        market_findings(
+            inputs.observed_nav(spark, source_dir),
+            _deduped(spark, source_dir, "house_aum"),
+            _deduped(spark, source_dir, "sip_inflows"),
+            _deduped(spark, source_dir, "category_inflows"),
+            age_group_mix(txns),
+            txns.where(F.col("transaction_type") == SIP_TYPE),
+            state_totals(txns),
+            tr.folio_trend(_deduped(spark, source_dir, "folio_counts")),
+            sector_allocation(_deduped(spark, source_dir, "portfolio_holdings")),
+        )
+    )
+    path = report_path or f"{run_dir(spark, 'market_findings_report')}/findings.md"
+    replace_text_file(spark, path, findings_markdown(findings.collect()))  # one row for each section
+    return findings

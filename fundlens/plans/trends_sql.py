@@ -1,7 +1,10 @@
 """Check SQL (DuckDB dialect) for the trend jobs, used by the tests."""
 
-from fundlens.plans.cleaning_sql import SCHEME_PERFORMANCE_CLEAN
+from fundlens.plans.cleaning_sql import CLEAN_TRANSACTIONS, SCHEME_PERFORMANCE_CLEAN
+from fundlens.plans.investors_sql import AGE_GROUP_MIX
 from fundlens.plans.performance_sql import FILLED_NAV, FUND_METRICS, OBSERVED_NAV
+from fundlens.plans.portfolio_sql import SECTOR_ALLOCATION
+from fundlens.plans.warehouse_sql import STATE_TOTALS
 
 NAV_TREND_LABELED = f"""
 SELECT f.amfi_code, f.date, f.nav, m.scheme_name,
@@ -127,3 +130,47 @@ SELECT t1.amfi_code AS fund_a, t2.amfi_code AS fund_b,
        CASE WHEN st.n >= 2 AND st.va > 0 AND st.vb > 0 THEN st.c / sqrt(st.va * st.vb) END AS corr
 FROM top t1 CROSS JOIN top t2 LEFT JOIN st ON st.fund_a = t1.amfi_code AND st.fund_b = t2.amfi_code
 """
+
+def _winner(finding: str, rows: str, subject: str, value: str) -> str:
+    return (
+        f"(SELECT '{finding}' AS finding, {subject} AS subject, CAST({value} AS DOUBLE) AS value FROM {rows} "
+        f"WHERE {subject} IS NOT NULL ORDER BY value DESC NULLS LAST, subject LIMIT 1)"
+    )
+
+
+def _moved(finding: str, year: str, start: str, end: str, sign: str) -> str:
+    return f"""(
+    SELECT '{finding}', '{year}', 100.0 * count(*) FILTER (WHERE b.nav {sign} a.nav) / count(*)
+    FROM (SELECT * FROM ({FILLED_NAV}) f WHERE date = DATE '{start}') a
+    JOIN (SELECT * FROM ({FILLED_NAV}) f WHERE date = DATE '{end}') b ON a.amfi_code = b.amfi_code)"""
+
+
+MARKET_FINDINGS_REPORT = "\nUNION ALL\n".join(
+    [
+        _winner("largest_house", "house_aum", "fund_house", "aum_crore"),
+        _moved("bull_run_gainers", "2023", "2023-01-01", "2023-12-31", ">"),
+        _moved("correction_losers", "2024", "2024-03-01", "2024-06-30", "<"),
+        _winner("sip_peak", "sip_inflows", "month", "sip_inflow_crore"),
+        _winner(
+            "top_inflow_category",
+            "(SELECT category, sum(net_inflow_crore) AS n FROM (SELECT DISTINCT * FROM category_inflows) d GROUP BY 1) c",
+            "category",
+            "n",
+        ),
+        _winner("top_age_group", f"({AGE_GROUP_MIX}) a", "age_group", "share_pct"),
+        _winner(
+            "top_ticket_age_group",
+            f"(SELECT age_group, avg(amount) AS n FROM ({CLEAN_TRANSACTIONS}) t WHERE transaction_type = 'SIP' GROUP BY 1) a",
+            "age_group",
+            "n",
+        ),
+        _winner("top_state", f"({STATE_TOTALS}) s", "state", "geographical_gross_sales"),
+        f"(SELECT 'folio_growth', month, growth_pct FROM ({FOLIO_GROWTH_TREND}) f ORDER BY month DESC LIMIT 1)",
+        _winner(
+            "top_sector",
+            f"(SELECT * FROM ({SECTOR_ALLOCATION}) s WHERE portfolio_date = (SELECT max(portfolio_date) FROM portfolio_holdings WHERE sector IS NOT NULL AND weight_pct IS NOT NULL)) s",
+            "sector",
+            "share_pct",
+        ),
+    ]
+)

@@ -120,3 +120,15 @@ def redemption_outflows(spark: SparkSession, source_dir: str, warehouse_dir: str
 def category_scheme_counts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Number of schemes per broad category in the fund dimension."""
     return wh.category_scheme_counts(_table(spark, source_dir, warehouse_dir, "dim_fund"))
+
+
+def fund_asset_walk(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Each fund's monthly change in assets by money flows and market, from the stored warehouse.
+
+    Without ``warehouse_dir``, a warehouse is built from the sources first.
+    """
+    if warehouse_dir is None:
+        warehouse_dir = run_dir(spark, "warehouse")
+        warehouse_full_refresh(spark, source_dir, warehouse_dir)
+    table = lambda name: _table(spark, source_dir, warehouse_dir, name)
+    return wh.fund_asset_walk(table("fact_transactions"), table("fact_nav"))

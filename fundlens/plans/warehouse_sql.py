@@ -96,3 +96,26 @@ WAREHOUSE_FULL_REFRESH = f"""
 SELECT table_name, rows_offered, rows_loaded, rows_offered = rows_loaded AS matched
 FROM ({WAREHOUSE_FULL_REFRESH}) r
 """
+
+FUND_ASSET_WALK = f"""
+WITH flows AS (
+    SELECT amfi_code, strftime(transaction_date, '%Y-%m') AS month, units, amount,
+           CASE WHEN transaction_type = 'Redemption' THEN -1 ELSE 1 END AS sign
+    FROM ({CLEAN_TRANSACTIONS}) t WHERE transaction_date IS NOT NULL
+),
+months AS (
+    SELECT amfi_code, strftime(date, '%Y-%m') AS month, arg_max(nav, date) AS nav FROM ({FILLED_NAV}) f GROUP BY 1, 2
+),
+held AS (
+    SELECT m.amfi_code, m.month,
+           nav * coalesce(sum(sign * coalesce(units, 0)), 0) AS closing_value,
+           coalesce(sum(sign * amount) FILTER (WHERE f.month = m.month AND units IS NOT NULL), 0) AS net_flow,
+           coalesce(sum(sign * amount) FILTER (WHERE f.month = m.month AND units IS NULL), 0) AS unitless_flow
+    FROM months m LEFT JOIN flows f ON f.amfi_code = m.amfi_code AND f.month <= m.month
+    GROUP BY m.amfi_code, m.month, nav
+),
+walked AS (SELECT *, lag(closing_value) OVER (PARTITION BY amfi_code ORDER BY month) AS opening_value FROM held)
+SELECT amfi_code, month, opening_value, net_flow, unitless_flow,
+       closing_value - opening_value - net_flow AS market_effect, closing_value
+FROM walked
+"""

@@ -23,16 +23,27 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(source_dir, name))
 
 
+#: Quotes inside a text are doubled, and blanks around it belong to it.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: An unquoted empty field is NULL, a quoted one an empty text.  Spark tells them apart
+#: when reading only if NULL has a name of its own; no text can be this one.
+CSV_NULL = "\0null\0"
+
+
 def read_csv_dataset(
     spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = True
 ) -> DataFrame:
     """Read a CSV file or folder with a header line.
 
+    Texts may hold commas, doubled quotes, line breaks and outer blanks.  A
+    record that spans lines can't be found from the middle of a file, so each
+    file is read by one task: split large exports into several files.
+
     With a schema the columns are typed as declared.  Without one Spark infers
     the types, which takes a second pass over the file, or leaves all columns
     as text if ``infer`` is false.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = spark.read.options(**CSV_FORMAT, multiLine=True, nullValue=CSV_NULL, emptyValue="", mode="PERMISSIVE")
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -62,12 +73,8 @@ def write_table(
 def write_csv_report(df: DataFrame, path: str) -> DataFrame:
     """Write a report as CSV with a header line, replacing an earlier export.
 
-    Reading the folder back with the report's own schema gives exactly its
-    rows.
+    Returns the rows read back from the files with the report's own schema:
+    exactly those written, whatever their texts hold.
     """
-    df.write.mode("overwrite").option("header", True).csv(path)
-    return (
-        df.sparkSession.read.option("header", True)
-        .schema(df.schema)
-        .csv(path)
-    )
+    df.write.mode("overwrite").options(**CSV_FORMAT, nullValue="", emptyValue='""').csv(path)
+    return read_csv_dataset(df.sparkSession, path, df.schema)

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from fundlens.operators.xirr import npv_root
 from fundlens.plans import investors
 from fundlens.plans.inputs import transactions
 
@@ -56,3 +57,12 @@ def test_xirr_matches_brute_force(spark, odd_dir):
         assert got[inv][1] == pytest.approx(expected, abs=1e-6)
     assert set(got) == set(tx["investor_id"])
     assert checked > 100
+
+
+def test_many_changes_of_sign():
+    """Flows that alternate every week for 21 years; the last one decides the return."""
+    times = np.arange(1101) * 7 / 365
+    flows = np.where(np.arange(1101) % 2 == 0, -100.0, 100.1)
+    flows[-1] = 150.0
+    expected = _brute_root(times, flows)
+    assert expected is not None and npv_root(times, flows) == pytest.approx(expected, abs=1e-6)
