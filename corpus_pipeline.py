@@ -27,9 +27,12 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate component."""
-    found = near_duplicates.near_duplicates(docs)
-    return docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each near-duplicate component, and one row of it if its id is repeated."""
+    found = materialize(near_duplicates.near_duplicates(docs).select("doc_id", "kept"))
+    repeated = materialize(found.groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_and("kept").alias("kept")).where("rows > 1"))
+    gone = found.where("not kept").select("doc_id").union(repeated.select("doc_id"))
+    once = docs.join(repeated.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns).union(once.select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

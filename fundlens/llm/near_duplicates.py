@@ -32,6 +32,8 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 4
 #: Cells of the finer sketch that decides which pairs are confirmed.
 CELLS = 1024
+#: Sets smaller than this are confirmed without a look at the sketches, in which a few collisions would weigh much.
+SMALL_SET = 64
 #: Classes of one bucket compared in one step; larger buckets are split into blocks.
 BLOCK = 4096
 
@@ -174,12 +176,14 @@ def _compare_group(group: pa.Table) -> Iterator[pa.RecordBatch]:
         others = right[right > i] if low == high else right
         small, large = np.minimum(n[others], n[i]), np.maximum(n[others], n[i])
         others = others[(label[others] != label[i]) & (100 * small >= SIMILARITY_PERCENT * large)]
+        few = n[others] < SMALL_SET
         # Four standard deviations below the similarity asked for, by either sketch.
-        others = others[(sketch[others] == sketch[i]).mean(axis=1) >= SIMILARITY_PERCENT / 100 - 0.155]
+        likely = few | ((sketch[others] == sketch[i]).mean(axis=1) >= SIMILARITY_PERCENT / 100 - 0.155)
+        others, few = others[likely], few[likely]
         if len(others):
             used = (cells[others] | cells[i]) != 0
             same = (cells[others] == cells[i]) & used
-            others = others[same.sum(axis=1) >= (SIMILARITY_PERCENT / 100 - 0.055) * used.sum(axis=1)]
+            others = others[few | (same.sum(axis=1) >= (SIMILARITY_PERCENT / 100 - 0.055) * used.sum(axis=1))]
         if len(others):
             # A pair is told only by the first band it shares.
             shared = bands[others] == bands[i]
@@ -199,8 +203,9 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     ``component_id`` (smallest id reachable over links) and ``kept`` (whether
     it is that smallest one).  Null, empty and blank texts have no shingles
     and are linked with nothing; a text of fewer than five words is one
-    shingle.  Rows with a null id are left out.  Further columns of the input
-    play no part.
+    shingle.  Rows with a null id are left out.  Rows repeated with an id and a
+    text give repeated results, an empty table gives none, and texts are
+    compared as a whole however long.  Further columns play no part.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).where("id is not null")
     signed = materialize(texts.mapInArrow(_sign, "id long, n long, digest binary, bands array<long>, sketch binary"))

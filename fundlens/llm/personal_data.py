@@ -5,8 +5,8 @@ CRF transitions, trained here from spans labelled by those patterns and from
 altered copies of them, adds spans in forms that the patterns do not cover,
 such as phone numbers without a plus sign.
 
-Every such span holds a digit or an at sign, so only the surroundings of these
-are shown to the network, in overlapping windows.  Each character takes its
+Every such span holds a number or an at sign, so only the surroundings of those
+outside the base spans are shown to the network, in overlapping windows.  Each character takes its
 scores from the window in which it lies farthest from an edge, and one best
 label sequence is decoded over each whole stretch.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +34,13 @@ Span = tuple[int, int, int]  # start, index in KINDS, end (exclusive)
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 _NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
-_IP = re.compile(r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
+# A number that fails as the start of an address fails from each of its digits.
+_IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ANCHOR = re.compile(r"[0-9@]")
+#: What a span can hold: an at sign, or a number no longer than a card's.
+_NUMBER = re.compile(r"(?<![0-9])[0-9]{1,19}+(?![0-9])|@")
 #: A place between two digits.
 _CUT = re.compile(r"(?<=[0-9])(?=[0-9])")
 
@@ -111,10 +114,17 @@ def _labels(length: int, spans: list[Span], offset: int = 0) -> np.ndarray:
     return out
 
 
-def _stretches(text: str) -> list[tuple[int, int]]:
-    """Merged surroundings of all digits and at signs."""
+def _stretches(text: str, known: Sequence[Span] = ()) -> list[tuple[int, int]]:
+    """Merged surroundings of the numbers and at signs outside the known spans."""
     out: list[list[int]] = []
-    for match in re.finditer(r"[0-9@]+", text):
+    upto, spans = 0, iter([*known, (len(text) + 1, 0, 0)])
+    start, _, end = next(spans)
+    for match in _NUMBER.finditer(text):
+        while start <= match.start():
+            upto = max(upto, end)
+            start, _, end = next(spans)
+        if match.start() < upto:
+            continue
         lo, hi = max(0, match.start() - CONTEXT), min(len(text), match.end() + CONTEXT)
         if out and lo <= out[-1][1]:
             out[-1][1] = hi
@@ -297,11 +307,13 @@ def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                     for other in _altered(text[start:end], kind):
                         versions.append((text[lo:start] + other + text[end:hi], [(start - lo, kind, start - lo + len(other))]))
                 for k, (part, own) in enumerate(versions):
-                    x, y = _classes(part)[:WINDOW], _labels(len(part), own)[:WINDOW]
-                    pad = (0, WINDOW - len(x))
-                    chars.append(np.pad(x, pad).astype(np.uint8).tobytes())
-                    labels.append(np.pad(y, pad).astype(np.uint8).tobytes())
-                    order.append(int.from_bytes(digest, "little", signed=True) ^ k)
+                    every, truth = _classes(part), _labels(len(part), own)
+                    for start in range(0, max(1, len(part) - WINDOW // 2), WINDOW // 2):
+                        x, y = every[start : start + WINDOW], truth[start : start + WINDOW]
+                        pad = (0, WINDOW - len(x))
+                        chars.append(np.pad(x, pad).astype(np.uint8).tobytes())
+                        labels.append(np.pad(y, pad).astype(np.uint8).tobytes())
+                        order.append(int.from_bytes(digest, "little", signed=True) ^ (k + 16 * start))
         yield pa.RecordBatch.from_arrays([pa.array(order, pa.int64()), pa.array(chars, pa.binary()), pa.array(labels, pa.binary())], names=["o", "x", "y"])
 
 
@@ -321,7 +333,7 @@ def _detect(texts: list[str | None], tagger: Tagger | None) -> list[tuple[list[S
     for row, text in enumerate(texts):
         base = pattern_spans(text or "")
         found.append((base, list(base)))
-        for lo, hi in _stretches(text) if text and tagger else ():
+        for lo, hi in _stretches(text, base) if text and tagger else ():
             where.append((row, lo))
             stretches.append(_classes(text[lo:hi]))
     if stretches:
@@ -348,8 +360,9 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
     digest of those spans; and ``spans``, all spans with those the network
     adds, as ``kind:start:end`` (code points, end exclusive) joined by commas
     in order of start.  Null and empty texts have no spans.  Repeated rows
-    give repeated results; other columns play no part.  Without ``tagger``,
-    one is trained from the table itself.
+    give repeated results, an empty table gives none, and other columns play no
+    part.  A text is read as a whole, in time proportional to its length.
+    Without ``tagger``, one is trained from the table itself.
     """
     tagger = tagger or train_tagger(documents, text_column)
 

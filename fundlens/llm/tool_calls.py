@@ -2,7 +2,8 @@
 
 An assistant turn may hold JSON ``{"tool_calls": [{"id", "name", "arguments"}]}``
 and a turn of role ``tool`` holds ``{"tool_call_id", "content"}``.  An argument
-that is the text ``$`` and a call's id stands for the result of that call.
+that is the text ``$`` and the id of a call in the same conversation stands for
+the result of that call; any other text is just text.
 """
 
 from __future__ import annotations
@@ -42,13 +43,15 @@ def _levels(calls: DataFrame, needs: DataFrame) -> DataFrame:
     return every
 
 
-def _argument_problems(calls: DataFrame, schemas: DataFrame) -> DataFrame:
-    """Problems of each call's arguments against the parameters of its tool."""
+def _argument_problems(calls: DataFrame, needs: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Problems of each call's arguments against the parameters of its tool; ``needs`` are the references."""
     rules = schemas.select(F.col("tool").alias("name"), "parameter", "type", "required").dropDuplicates(["name", "parameter"])
     given = calls.select("conv", "call", "name", F.explode(F.expr("cast(arguments as map<string, variant>)")).alias("parameter", "value"))
     given = given.select("conv", "call", "name", "parameter", F.expr("schema_of_variant(value)").alias("kind"), F.expr("try_variant_get(value, '$', 'string')").alias("text"))
+    named = F.when(F.col("text").startswith("$") & (F.col("kind") == "STRING"), F.expr("substr(text, 2)"))
+    given = given.withColumn("needed", named).join(needs.withColumn("refers", F.lit(True)), ["conv", "call", "needed"], "left")
     # A reference takes the type of the result it stands for.
-    right = F.col("text").startswith("$") & (F.col("kind") == "STRING")
+    right = F.coalesce("refers", F.lit(False))
     for name, pattern in _KINDS.items():
         right = right | ((F.col("type") == name) & F.col("kind").rlike(f"^({pattern})$"))
     checked = given.join(rules, ["name", "parameter"], "left").withColumn(
@@ -74,10 +77,10 @@ def format_tool_chats(turns: DataFrame, schemas: DataFrame) -> DataFrame:
     those whose results they use, and each result follows its call at once.
     ``problems`` is empty for a sound message.  It names wrong arguments, a
     missing result, a second use of an id, a result without a call, and calls
-    that wait for each other or for an unknown id; their level is null.  Text
+    that wait for each other; their level is null.  Text
     that is not valid JSON is an ordinary message; null text is null content.
-    Turns without a conversation are left out, repeated turns count once, and
-    other columns play no part.
+    Turns without a conversation are left out, repeated turns count once, an
+    empty table gives no messages, and other columns play no part.
     """
     turns = turns.select(F.col("conv_id").alias("conv"), F.col("turn").cast("long").alias("turn"), "role", F.col("text").cast("string").alias("text"))
     turns = turns.where("conv is not null").distinct()
@@ -103,9 +106,10 @@ def format_tool_chats(turns: DataFrame, schemas: DataFrame) -> DataFrame:
 
     values = F.expr("map_values(cast(arguments as map<string, variant>))")
     texts = calls.select("conv", "call", F.explode(values).alias("value")).select("conv", "call", F.expr("try_variant_get(value, '$', 'string')").alias("text"))
-    needs = texts.where("text like '$_%'").select("conv", "call", F.expr("substr(text, 2)").alias("needed")).distinct()
+    needs = texts.where("text like '$%'").select("conv", "call", F.expr("substr(text, 2)").alias("needed")).distinct()
+    needs = materialize(needs.join(calls.select("conv", F.col("call").alias("needed")), ["conv", "needed"], "left_semi"))
     levels = _levels(calls.select("conv", "call"), needs)
-    faults = _argument_problems(calls, schemas).groupBy("conv", "call").agg(F.sort_array(F.collect_set("problem")).alias("faults"))
+    faults = _argument_problems(calls, needs, schemas).groupBy("conv", "call").agg(F.sort_array(F.collect_set("problem")).alias("faults"))
 
     content = F.expr("to_json(variant_get(body, '$.content'))")
     results = turns.where("answers is not null").select("conv", F.col("answers").alias("call"), F.struct("turn", content.alias("content")).alias("result"))

@@ -4,8 +4,11 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -192,3 +195,105 @@ def test_scores_of_odd_texts(documents, labels, texts, nothing, score):
     assert len(found) == len(texts) and all(0 <= r.score <= 1 for r in found.values())
     assert all(r.held_out == (zlib.crc32(str(k).encode()) % 5 == 0) for k, r in found.items())
     assert score(nothing, labels).isEmpty() and score(documents, labels.limit(0)).count() == len(texts)
+
+
+def test_short_near_copies_in_one_bucket(spark):
+    """Texts of three and four shingles, some of them exactly at the similarity asked for."""
+    rng = random.Random(8)
+    texts = []
+    for _ in range(300):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(8)]
+        texts += [" ".join(words), " ".join(words[:7]), " ".join(["other", *words[1:]])]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = rows(near_duplicates.near_duplicates(frame))
+    # The first two of each three share 3 of 4 shingles; the third shares 3 of 5 with the first.
+    missed = sum(found[k + 1].component_id != k for k in range(0, 900, 3))
+    assert missed == 0 and all(found[k].component_id == k for k in range(2, 900, 3))
+    # Pairs that only the block comparison sees.
+    sets = list(near_duplicates.shingle_sets(pa.array(texts), 5))
+    low = [near_duplicates._minima(s) for s in sets]
+    pairs = 0
+    for k in range(0, 900, 3):
+        group = pa.table({
+            "id": [k, k + 1], "label": [k, k + 1], "n": [len(sets[k]), len(sets[k + 1])], "block": [0, 0], "low": [0, 0], "high": [0, 0], "key": [7, 7],
+            "sketch": [(x >> np.uint64(40)).astype(np.uint8).tobytes() for x in low[k : k + 2]],
+            "cells": [near_duplicates._cells(s).tobytes() for s in sets[k : k + 2]], "bands": [[7] * near_duplicates.BANDS] * 2,
+        })
+        pairs += sum(len(b) for b in near_duplicates._compare_group(group))
+    assert pairs == 300
+
+
+def test_short_and_repetitive_benchmark_items(spark):
+    rng = random.Random(9)
+    lines = ["return x", "if a == b:", "for i in range(n):", "pass", "else:"]
+    # Made-up code, indented and repetitive.
+    code = lambda n: "".join(" " * rng.choice([4, 8, 12]) + rng.choice(lines) + "\n" for _ in range(n))
+    items = [(k, code(12)) for k in range(80)] + [(100, "a phrase of 24 letters"), (101, "tiny")]
+    texts = ["Here is A phrase  of 24", "x a phrase\nof 24 letters.", "xa phrase of 24 letters", "tiny", code(40) + items[3][1] + code(40)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.start, r.end, r.edits) for r in decontamination.benchmark_passages(frame, bench).collect()}
+    assert found[1, 100] == (2, 24, 0) and found[4, 3][2] == 0
+    assert {d for d, _ in found} == {1, 4}
+
+
+def edits(item, text):
+    """Fewest edits between the item and any passage of the text."""
+    row = [0] * (len(text) + 1)
+    for k, a in enumerate(item, 1):
+        before, row = row, [k]
+        for j, b in enumerate(text, 1):
+            row.append(min(before[j - 1] + (a != b), before[j] + 1, row[-1] + 1))
+    return min(row)
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 2000])
+def test_benchmark_passages_match_all_alignments(spark, monkeypatch, block_bytes):
+    """Items that travel with the function, and items joined with the documents in blocks."""
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
+    rng = random.Random(10)
+    items = [prose(200 + k, rng.randrange(9, 25), 60) for k in range(40)]
+    texts = []
+    for k in range(60):
+        passage = list(items[k % 40])
+        for _ in range(rng.randrange(0, 12)):
+            passage[rng.randrange(len(passage))] = rng.choice(["", "#", "w1"])
+        texts.append(prose(300 + k, 15, 60) + " " + "".join(passage) + " " + prose(400 + k, 15, 60))
+    frame = spark.createDataFrame([*enumerate(texts), (0, texts[0]), (99, None)], "doc_id long, text string")
+    bench = spark.createDataFrame([*enumerate(items), (50, None)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.edits for r in decontamination.benchmark_passages(frame, bench).collect()}
+    budget = lambda item: len(item) // 10 if len(item) >= 40 else 0
+    expected = {(d, i): e for d, t in enumerate(texts) for i, item in enumerate(items) if (e := edits(item, t)) <= budget(item)}
+    assert found == expected and len(expected) > 20
+
+
+def test_personal_data_patterns_match_the_plain_ones():
+    """The patterns as one would write them, on made-up text dense in digits and marks."""
+    luhn = lambda digits: sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
+    digits = lambda text: re.sub("[^0-9]", "", text)
+    plain = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(p) <= 255 for p in t.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda t: 12 <= len(digits(t)) <= 19 and luhn(digits(t))),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 9 <= len(digits(t)) <= 15),
+    ]
+    rng = random.Random(11)
+    for _ in range(20000):
+        text = "".join(rng.choice("0123456789012345 .-+()@ab\n") for _ in range(rng.randrange(60)))
+        expected = sorted((m.start(), kind, m.end()) for kind, (pattern, good) in enumerate(plain) for m in re.finditer(pattern, text) if good(m.group()))
+        assert personal_data.pattern_spans(text) == expected
+
+
+def test_training_reads_whole_stretches():
+    # Made-up addresses; the last one lies far beyond the first window.
+    text = " ".join(f"10.0.0.{k}" for k in range(20)) + " reach me at nobody@example.com"
+    (batch,) = personal_data._training_windows(iter([pa.record_batch([pa.array([text])], names=["text"])]))
+    labels = [np.frombuffer(y, np.uint8) for y in batch.column(2).to_pylist()]
+    assert len(batch) > 2 and any((y == 1).any() for y in labels)
+
+
+def test_a_million_digits_are_read_quickly():
+    started = time.monotonic()
+    tagger = personal_data.Tagger()
+    assert personal_data._detect(["7" * 1_000_000, "1." * 300_000], tagger)[0] == ([], [])
+    assert time.monotonic() - started < 60

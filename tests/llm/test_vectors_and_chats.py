@@ -1,18 +1,24 @@
 """Vector search against all products, and tool chats worked out by hand."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from fundlens.llm import vector_search
 from fundlens.llm.tool_calls import format_tool_chats
 from fundlens.llm.vector_search import nearest_vectors
 
 
-def test_vector_search_equals_all_products(spark):
+@pytest.mark.parametrize("block", [4096, 40])
+def test_vector_search_equals_all_products(spark, block, monkeypatch):
+    monkeypatch.setattr(vector_search, "VECTOR_BLOCK", block)
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", block // 8)
     rng = np.random.default_rng(1)
     vectors = np.round(rng.normal(0, 0.3, (300, 10)), 2)
     vectors[50:90] = vectors[7]  # equal vectors tie
     odd = [(900, None), (901, [1.0, None] + [0.0] * 8), (902, [float("nan")] * 10), (903, [1.0])]
     data = [(k, v.tolist()) for k, v in enumerate(vectors)] + odd
+    data += data[:30]  # repeated rows count once
     frame = spark.createDataFrame(data, "vec_id long, embedding array<double>").withColumn("rank", F.lit("x"))
     found = nearest_vectors(frame, F.col("vec_id") % 25 == 0).toPandas()
     whole = np.floor(256 * vectors).astype(int)
@@ -53,3 +59,12 @@ def test_tool_chats(spark):
     assert {tuple(r.problems) for r in found.where("conv_id = 2").collect()} == {("no result", "waits for a call that never comes first")}
     assert [r.json for r in found.where("conv_id = 3").collect()] == ['{"content":null,"role":"user"}']
     assert format_tool_chats(frame.limit(0), schemas).isEmpty()
+
+
+def test_text_with_a_dollar_sign_is_no_reference(spark):
+    # Made-up chat; only "$a" names a call of the conversation.
+    calls = '{"tool_calls":[{"id":"a","name":"search","arguments":{"query":"$5 lunch","limit":"$5"}},{"id":"b","name":"search","arguments":{"query":"x","limit":"$a"}}]}'
+    turns = spark.createDataFrame([(1, 0, "assistant", calls)], "conv_id long, turn int, role string, text string")
+    schemas = spark.createDataFrame([("search", "query", "string", True), ("search", "limit", "integer", False)], "tool string, parameter string, type string, required boolean")
+    found = {r.call_id: (r.level, r.problems) for r in format_tool_chats(turns, schemas).collect()}
+    assert found == {"a": (0, ["wrong type of limit", "no result"]), "b": (1, ["no result"])}
