@@ -140,8 +140,8 @@ class PieceTokenizer:
         self.learn(set().union(*cut))
         for units in cut:
             ids = ",".join(map(self.fresh.__getitem__, units))
-            # ``learn`` has made sure that the ids of each unit spell the unit.
-            yield ids.count(",") + 1 if ids else 0, ids, "".join(units)[1:]
+            numbers = [*map(int, ids.split(","))] if ids else []
+            yield len(numbers), ids, self.spell(numbers)[1:]
         if len(self.fresh) > CACHE_UNITS // 2:
             self.older, self.fresh = self.fresh, {}
 
@@ -186,7 +186,8 @@ def tokenize(documents: DataFrame, model_path: str | None = None, id_column: str
     Returns the id column, ``n_tokens``, ``token_ids`` (array of int) and
     ``decoded``.  Null and empty texts have no tokens and decode to an empty
     text.  The model file defaults to piece_bpe_32k.model in TOKENIZER_DIR.
-    Repeated rows give repeated results; other columns play no part.
+    Repeated rows give repeated results, an empty table gives none, a text is
+    encoded as a whole however long, and other columns play no part.
     """
     row = lambda n, ids, text: (n, ids, text)
     found = _per_text(documents, (id_column, text_column), model_path, "n_tokens long, ids string, decoded string", row)

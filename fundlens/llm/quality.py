@@ -159,7 +159,7 @@ def score_quality(
     in learning), ``score`` from 0 to 1, higher for better texts, and
     ``predicted`` (1 from a score of 0.3).  Null and empty texts are scored as
     texts without words.  Only the text decides the score; other columns play
-    no part.  Without any label, every score is 0.5.
+    no part.  Without any label, scores stay close to 0.5.
     """
     model = model or train_quality_model(documents, labels, id_column=id_column, text_column=text_column)
 
