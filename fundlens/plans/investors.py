@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.operators import investors as inv
+from fundlens.operators import ranking
 from fundlens.operators.gains import realised_gains
-from fundlens.operators.ranking import fund_scorecard, recommend_to_investors
 from fundlens.operators.xirr import investor_xirr as solve_xirr
 from fundlens.plans import inputs
 from fundlens.session import materialize
@@ -122,5 +122,5 @@ def unit_allotment_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def investor_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Three funds for every investor, from the category of their largest holding and not held yet."""
     latest = inv.latest_nav(inputs.observed_nav(spark, source_dir))
-    scores = fund_scorecard(inputs.fund_metrics(spark, source_dir))
-    return recommend_to_investors(investor_positions(spark, source_dir), latest, inputs.master(spark, source_dir), scores)
+    scores = ranking.fund_scorecard(inputs.fund_metrics(spark, source_dir))
+    return ranking.recommend_to_investors(investor_positions(spark, source_dir), latest, inputs.master(spark, source_dir), scores)

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.operators import cleaning
+from fundlens.operators import cleaning, portfolio
+from fundlens.operators import investors as inv
 from fundlens.operators import trends as tr
+from fundlens.operators import warehouse as wh
 from fundlens.operators.findings import findings_markdown, market_findings
-from fundlens.operators.investors import SIP_TYPE, age_group_mix
-from fundlens.operators.portfolio import sector_allocation
-from fundlens.operators.warehouse import state_totals
 from fundlens.plans import inputs
 from fundlens.session import materialize, run_dir
 from fundlens.sources.reports import replace_text_file
@@ -89,11 +88,11 @@ def market_findings_report(spark: SparkSession, source_dir: str, report_path: st
             _deduped(spark, source_dir, "house_aum"),
             _deduped(spark, source_dir, "sip_inflows"),
             _deduped(spark, source_dir, "category_inflows"),
-            age_group_mix(txns),
-            txns.where(F.col("transaction_type") == SIP_TYPE),
-            state_totals(txns),
+            inv.age_group_mix(txns),
+            txns.where(F.col("transaction_type") == inv.SIP_TYPE),
+            wh.state_totals(txns),
             tr.folio_trend(_deduped(spark, source_dir, "folio_counts")),
-            sector_allocation(_deduped(spark, source_dir, "portfolio_holdings")),
+            portfolio.sector_allocation(_deduped(spark, source_dir, "portfolio_holdings")),
         )
     )
     path = report_path or f"{run_dir(spark, 'market_findings_report')}/findings.md"

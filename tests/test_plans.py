@@ -19,6 +19,7 @@ SKIP = {
     "scheme_performance_clean",
     "reference_tables_dedupe",
     "investor_xirr",
+    "var_backtest",
     "sip_ticket_distribution",
     "star_schema",
     "upsert_nav",
@@ -60,6 +61,15 @@ def test_xirr_python_runs_on_partitioned_flow_arrays(spark, odd_dir):
     assert "hashpartitioning(investor_id" in plan
 
 
+def test_var_backtest_python_runs_on_one_fund_at_a_time(spark, odd_dir):
+    from fundlens.plans.performance import var_backtest
+
+    plan = _plan(var_backtest(spark, odd_dir))
+    # Sliding the ordered window needs Python; everything before it stays in the JVM.
+    assert sum(plan.count(node) for node in PYTHON_NODES) == plan.count("FlatMapGroupsInPandas [amfi_code")
+    assert "hashpartitioning(amfi_code" in plan and not any(node in plan for node in BAD_SHAPES)
+
+
 def test_filters_reach_the_parquet_scan(spark, odd_dir):
     from fundlens.plans.portfolio import sector_allocation
 
