@@ -63,7 +63,8 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS, id_column: s
 
     Returns a row for each maximal run to delete: the id, ``first_line`` (from
     0), ``n_lines``, ``n_words``, and ``kept_id`` and ``kept_line``, where the
-    first occurrence of its beginning stays.  A run has ``min_words`` words or
+    first occurrence of its beginning stays; ``kept_ids`` lists every document
+    in which a part of the run stays.  A run has ``min_words`` words or
     more, counted by spaces.  Blank lines and white space at the end of lines
     make no difference; those inside a run are part of it.  Null and empty texts have no lines.  Of rows
     repeated with the same id, one is considered.  The table may be empty, and
@@ -112,10 +113,14 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS, id_column: s
     gone = gone.withColumn("run", F.col("pos") - F.row_number().over(Window.partitionBy("id").orderBy("pos")))
     n_lines = (F.max("at") - F.min("at") + 1).cast("long")
     merged = gone.groupBy("id", "run").agg(
-        F.min("at").cast("int").alias("first_line"), n_lines.alias("n_lines"), F.sum("words").alias("n_words"), F.min_by("from.kept", "pos").alias("kept")
+        F.min("at").cast("int").alias("first_line"),
+        n_lines.alias("n_lines"),
+        F.sum("words").alias("n_words"),
+        F.min_by("from.kept", "pos").alias("kept"),
+        F.array_sort(F.collect_set("from.kept.id")).alias("kept_ids"),
     )
     return merged.select(
-        F.col("id").alias(id_column), "first_line", "n_lines", "n_words", F.col("kept.id").alias("kept_id"), F.col("kept.at").cast("int").alias("kept_line")
+        F.col("id").alias(id_column), "first_line", "n_lines", "n_words", F.col("kept.id").alias("kept_id"), F.col("kept.at").cast("int").alias("kept_line"), "kept_ids"
     )
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fundlens.llm import decontamination, line_runs, near_duplicates, personal_data, piece_tokenizer, quality, sharding, toxicity
+from fundlens.llm import decontamination, labelled_sample, line_runs, near_duplicates, personal_data, piece_tokenizer, quality, sharding, toxicity
 
 SCHEMA = "doc_id long, text string, component_id string, score string, shard string, id string, size long"
 
@@ -109,16 +109,34 @@ def test_runs_with_blank_lines_and_other_line_ends(spark):
     texts = [passage + "\n\nfirst", "second\n" + passage, passage + " \t\r\n\r\n", "\n".join(short), "third\n" + "\r\n \r\n".join(short) + "\n\nfourth"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: tuple(r)[1:] for r in line_runs.repeated_runs(frame).collect()}
-    assert found == {1: (1, 1, 60, 0, 0), 2: (0, 1, 60, 0, 0), 4: (1, 11, 60, 3, 0)}
+    assert found == {1: (1, 1, 60, 0, 0, [0]), 2: (0, 1, 60, 0, 0, [0]), 4: (1, 11, 60, 3, 0, [3])}
     left = {k: r.text for k, r in rows(line_runs.delete_repeated_runs(frame)).items()}
     assert left == {0: texts[0], 1: "second", 3: texts[3], 4: "third\nfourth"}
 
 
+def test_runs_stitched_from_two_documents_name_both(spark):
+    one, two = ("\n".join(prose(k, 10) for k in range(first, first + 6)) for first in (20, 30))
+    frame = spark.createDataFrame([(0, one), (1, two), (2, f"{one}\n{two}\nlast")], "doc_id long, text string")
+    assert [tuple(r) for r in line_runs.repeated_runs(frame).collect()] == [(2, 0, 12, 120, 0, 0, [0, 1])]
+
+
+def test_training_texts_are_bounded_in_bytes(spark, monkeypatch):
+    texts = [(k, "x" * (10 if k % 3 else 500)) for k in range(60)] + [(60, None), (61, ""), (1, "y" * 10)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(62)], "doc_id long, quality int")
+    chosen = lambda rows: [r.text for r in labelled_sample.labelled_sample(frame, labels, "quality", rows).collect()]
+    everything = chosen(1000)
+    assert len(everything) > 40 and max(len(t or "") for t in everything) == 500 and len(chosen(20)) in (20, 21)
+    monkeypatch.setattr(labelled_sample, "LONGEST_BYTES", 100)
+    monkeypatch.setattr(labelled_sample, "TRAINING_BYTES", 205)
+    assert 180 <= sum(len(t or "") for t in chosen(1000)) <= 205 and {len(t or "") for t in chosen(1000)} <= {0, 10}
+
+
 def test_runs_in_documents_with_repeated_rows(spark):
     passage = "\n".join(prose(k, 10) for k in range(80, 90))
     texts = [(0, passage + "\nfirst"), (1, "second\n" + passage), (1, "second\n" + passage), (2, prose(90, 70)), (2, prose(90, 70))]
     frame = spark.createDataFrame(texts, "doc_id long, text string")
-    assert [tuple(r) for r in line_runs.repeated_runs(frame).collect()] == [(1, 1, 10, 100, 0, 0)]
+    assert [tuple(r) for r in line_runs.repeated_runs(frame).collect()] == [(1, 1, 10, 100, 0, 0, [0])]
     assert sorted(map(tuple, line_runs.delete_repeated_runs(frame).collect())) == [texts[0], (1, "second"), (1, "second"), *texts[3:]]
 
 
