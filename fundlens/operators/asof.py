@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,6 +24,12 @@ def values_by_month(observed: DataFrame, key: str, value: str, until: dt.date |
     return spans.groupBy(key, "_month").agg(F.collect_list(F.struct("date", "value")).alias("_values"), F.max("end").alias("_until"))
 
 
+def in_force(on: str, values: str = "_values", until: str = "_until") -> Column:
+    """The value on the date ``on``, read off a row of ``values_by_month`` for its month."""
+    earlier = F.filter(values, lambda v: v["date"] <= F.col(on))
+    return F.when(F.col(on) <= F.col(until), F.array_max(earlier)["value"])
+
+
 def as_of(rows: DataFrame, observed: DataFrame, key: str, value: str, on: str = "date", until: dt.date | None = None) -> DataFrame:
     """Add ``value`` as it was on each row's ``on`` date, else the latest earlier one.
 
@@ -33,7 +39,5 @@ def as_of(rows: DataFrame, observed: DataFrame, key: str, value: str, on: str =
     many rows is spread over its months, and no calendar days are filled in.
     """
     table = values_by_month(observed, key, value, until)
-    earlier = F.filter("_values", lambda v: v["date"] <= F.col(on))
-    found = F.when(F.col(on) <= F.col("_until"), F.array_max(earlier)["value"])
     joined = rows.withColumn("_month", F.trunc(on, "month")).join(table, [key, "_month"], "left")
-    return joined.select(*[F.col(c) for c in rows.columns], found.alias(value))
+    return joined.select(*[F.col(c) for c in rows.columns], in_force(on).alias(value))

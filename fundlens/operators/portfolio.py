@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Funds holding one stock that are paired under one join key.
+HOLDERS_A_PART = 500
+
 
 def _names(master: DataFrame) -> DataFrame:
     return master.select("amfi_code", "scheme_name").distinct()
@@ -85,20 +88,24 @@ def fund_pair_overlap(holdings: DataFrame, master: DataFrame) -> DataFrame:
 
     The self-join is keyed by (date, sub-category, stock), so it only pairs
     funds that actually share a stock; each joined row is one common stock
-    of one output pair.  A stock held by very many funds makes a large join
-    key; AQE's skew-join handling splits such partitions.
+    of one output pair.  The holders of a widely held stock are dealt to
+    parts of about ``HOLDERS_A_PART`` funds, each a join key of its own.
     """
     subcat = master.select("amfi_code", "sub_category").distinct().where(F.col("sub_category").isNotNull())
     w = stock_weights(holdings).join(subcat, "amfi_code").select(
         "portfolio_date", "sub_category", "stock_symbol", "amfi_code", "weight_pct"
     )
-    a = w.alias("a")
-    b = w.alias("b")
+    stock = ["portfolio_date", "sub_category", "stock_symbol"]
+    parts = w.groupBy(*stock).agg(F.ceil(F.count("*") / HOLDERS_A_PART).cast("int").alias("parts"))
+    w = w.join(parts, stock)
+    a = w.withColumn("part", F.pmod(F.xxhash64("amfi_code"), F.col("parts")).cast("int")).alias("a")
+    b = w.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("b")
     pairs = a.join(
         b,
         (F.col("a.portfolio_date") == F.col("b.portfolio_date"))
         & (F.col("a.sub_category") == F.col("b.sub_category"))
         & (F.col("a.stock_symbol") == F.col("b.stock_symbol"))
+        & (F.col("a.part") == F.col("b.part"))
         & (F.col("a.amfi_code") < F.col("b.amfi_code")),
     )
     return pairs.groupBy(

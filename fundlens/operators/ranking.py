@@ -30,18 +30,19 @@ RANKED_METRICS = [
 ]
 
 
-def average_rank(value: Column, higher_is_better: bool = True, decimals: int = 10) -> Column:
+def average_rank(value: Column, higher_is_better: bool = True, decimals: int = 10, within: tuple[str, ...] = ()) -> Column:
     """Average-tie position of ``value`` divided by the non-NULL count.
 
     Positions start at 1 with the worst value; tied values share the mean of
     their positions; NULL keeps a NULL rank.  Values are rounded first so
-    floating-point noise does not split ties.  Built from two ``rank``s
+    floating-point noise does not split ties.  Rows are ranked among those
+    equal in the ``within`` columns, by default among all.  Built from two ``rank``s
     (ascending and descending): the lowest and highest position of a tie.
     """
     v = F.round(value, decimals)
     if not higher_is_better:
         v = -v
-    everyone = Window.partitionBy()
+    everyone = Window.partitionBy(*within)
     low = F.rank().over(everyone.orderBy(v.asc_nulls_last()))
     high_from_top = F.rank().over(everyone.orderBy(v.desc_nulls_last()))
     n = F.count(v).over(everyone)
@@ -63,17 +64,23 @@ def composite_score(ranks: DataFrame, weights: dict[str, float] = SCORE_WEIGHTS)
     return (total * 100).alias("composite_score")
 
 
-def fund_scorecard(metrics: DataFrame, weights: dict[str, float] = SCORE_WEIGHTS) -> DataFrame:
-    """Composite 0-100 score per fund with its headline metrics."""
+def fund_scorecard(metrics: DataFrame, weights: dict[str, float] = SCORE_WEIGHTS, within: tuple[str, ...] = ()) -> DataFrame:
+    """Composite 0-100 score per fund with its headline metrics.
+
+    ``within`` names columns, kept in the result, that part the funds into
+    groups ranked on their own.
+    """
     cols = [m for m, _, _ in RANKED_METRICS]
     ranked = metrics.select(
+        *within,
         "amfi_code",
         "scheme_name",
         "sortino_ratio",
         *cols,
-        *[average_rank(F.col(m), better).alias(r) for m, r, better in RANKED_METRICS],
+        *[average_rank(F.col(m), better, within=within).alias(r) for m, r, better in RANKED_METRICS],
     )
     return ranked.select(
+        *within,
         "amfi_code",
         "scheme_name",
         composite_score(ranked, weights),

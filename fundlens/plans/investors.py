@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundlens.operators import investors as inv
 from fundlens.operators import ranking
+from fundlens.operators import lookthrough, nav_effects
 from fundlens.operators.gains import realised_gains
 from fundlens.operators.xirr import investor_xirr as solve_xirr
 from fundlens.plans import inputs
+from fundlens.plans.payloads import payload_source, upsert_nav
 from fundlens.session import materialize
 
 
@@ -124,3 +127,27 @@ def investor_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     latest = inv.latest_nav(inputs.observed_nav(spark, source_dir))
     scores = ranking.fund_scorecard(inputs.fund_metrics(spark, source_dir))
     return ranking.recommend_to_investors(investor_positions(spark, source_dir), latest, inputs.master(spark, source_dir), scores)
+
+
+def investor_sector_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each investor's money per sector, looked up in the holdings of their funds."""
+    held = lookthrough.held_funds(investor_positions(spark, source_dir), inv.latest_nav(inputs.observed_nav(spark, source_dir)))
+    return lookthrough.sector_exposure(held, inputs.raw(spark, source_dir, "portfolio_holdings").distinct())
+
+
+def nav_correction_repricing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions priced at a NAV that fetched payloads correct, and the units to settle."""
+    txns = inputs.transactions(spark, source_dir, "investor_id", "amfi_code", "transaction_date", "transaction_type")
+    observed = inputs.observed_nav(spark, source_dir)
+    corrected = upsert_nav(observed.withColumn("origin", F.lit("history")), payload_source(spark, source_dir))
+    return nav_effects.units_due_after_correction(txns, observed, corrected)
+
+
+def investor_expense_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fund expenses borne through the daily NAV, per investor, fund and year."""
+    ratios = inputs.raw(spark, source_dir, "scheme_performance").where("expense_ratio_pct is not null and not isnan(expense_ratio_pct)")
+    ratios = ratios.groupBy("amfi_code", F.col("as_of").alias("date")).agg(F.max("expense_ratio_pct").alias("expense_ratio_pct"))
+    first = ratios.agg(F.min("date")).first()[0]
+    last = inputs.raw(spark, source_dir, "nav_history").agg(F.max("date")).first()[0]
+    txns = inputs.transactions(spark, source_dir, "investor_id", "amfi_code", "transaction_date", "transaction_type", "units")
+    return nav_effects.expenses_borne(txns, inputs.filled_nav(spark, source_dir), ratios, first, last)

@@ -1,6 +1,7 @@
 """Check SQL (DuckDB dialect) for the investor jobs, used by the tests."""
 
 from fundlens.plans.cleaning_sql import CLEAN_TRANSACTIONS
+from fundlens.plans.payloads_sql import NAV_PAYLOAD_UPSERT_INTO_HISTORY
 from fundlens.plans.performance_sql import FILLED_NAV, FUND_SCORECARD
 
 T = f"({CLEAN_TRANSACTIONS})"
@@ -203,3 +204,73 @@ ranked AS (
 SELECT investor_id, CAST(position AS INTEGER) AS position, target_amfi_code, amfi_code, scheme_name, composite_score
 FROM ranked WHERE position <= 3
 """
+
+INVESTOR_SECTOR_EXPOSURE = f"""
+WITH latest AS (SELECT amfi_code, arg_max(nav, date) AS nav FROM ({FILLED_NAV}) f GROUP BY amfi_code),
+held AS (
+    SELECT investor_id, p.amfi_code, net_units * nav AS value
+    FROM ({INVESTOR_POSITIONS}) p JOIN latest l ON l.amfi_code = p.amfi_code
+    WHERE net_units > 0.0005 AND NOT isnan(net_units)
+),
+stocks AS (SELECT DISTINCT * FROM portfolio_holdings),
+weights AS (
+    SELECT amfi_code, sector, sum(CASE WHEN isnan(weight_pct) THEN 0 ELSE coalesce(weight_pct, 0) END) AS weight
+    FROM stocks s WHERE sector IS NOT NULL
+      AND portfolio_date = (SELECT max(portfolio_date) FROM stocks m WHERE m.amfi_code = s.amfi_code)
+    GROUP BY 1, 2
+),
+totals AS (SELECT investor_id, sum(value) AS total FROM held GROUP BY 1),
+named AS (
+    SELECT investor_id, sector, sum(value * weight / 100) AS exposure
+    FROM held h JOIN weights w ON w.amfi_code = h.amfi_code GROUP BY 1, 2
+),
+rest AS (
+    SELECT t.investor_id, NULL AS sector, total - coalesce((SELECT sum(exposure) FROM named n WHERE n.investor_id = t.investor_id), 0) AS exposure
+    FROM totals t
+)
+SELECT a.investor_id, sector, exposure, 100 * exposure / total AS share_pct
+FROM (SELECT * FROM named UNION ALL SELECT * FROM rest) a JOIN totals t ON t.investor_id = a.investor_id
+"""
+
+# Days from the first to the last NAV of each fund after the merge, each with the latest NAV.
+CORRECTED_NAV = f"""
+WITH merged AS ({NAV_PAYLOAD_UPSERT_INTO_HISTORY}),
+days AS (
+    SELECT amfi_code, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date
+    FROM merged GROUP BY amfi_code
+)
+SELECT d.amfi_code, d.date, m.nav FROM days d ASOF JOIN merged m ON m.amfi_code = d.amfi_code AND d.date >= m.date
+"""
+
+NAV_CORRECTION_REPRICING = f"""
+SELECT transaction_id, investor_id, t.amfi_code, transaction_date, o.nav AS old_nav, n.nav AS new_nav,
+       (amount / n.nav - amount / o.nav) * CASE WHEN transaction_type = 'Redemption' THEN -1 ELSE 1 END AS units_due
+FROM {T} t
+JOIN ({FILLED_NAV}) o ON o.amfi_code = t.amfi_code AND o.date = transaction_date
+JOIN ({CORRECTED_NAV}) n ON n.amfi_code = t.amfi_code AND n.date = transaction_date
+WHERE abs(n.nav - o.nav) > 1e-9 * o.nav
+"""
+
+INVESTOR_EXPENSE_STATEMENT = f"""
+WITH sheets AS (
+    SELECT DISTINCT amfi_code, as_of, expense_ratio_pct FROM scheme_performance
+    WHERE expense_ratio_pct IS NOT NULL AND NOT isnan(expense_ratio_pct)
+),
+rated AS (
+    SELECT f.amfi_code, f.date, f.nav, s.expense_ratio_pct AS ratio
+    FROM ({FILLED_NAV}) f ASOF JOIN sheets s ON s.amfi_code = f.amfi_code AND f.date >= s.as_of
+),
+changes AS (
+    SELECT investor_id, amfi_code, transaction_date AS date,
+           sum(CASE WHEN units IS NULL OR isnan(units) THEN 0 WHEN transaction_type = 'Redemption' THEN -units ELSE units END) AS change
+    FROM {T} t WHERE transaction_date IS NOT NULL GROUP BY 1, 2, 3
+),
+units AS (
+    SELECT investor_id, amfi_code, date, sum(change) OVER w AS units, lead(date) OVER w AS until
+    FROM changes WINDOW w AS (PARTITION BY investor_id, amfi_code ORDER BY date)
+)
+SELECT investor_id, u.amfi_code, CAST(year(r.date) AS INTEGER) AS year, count(*) AS days_held,
+       avg(units * nav) AS average_value, sum(units * nav * ratio / 100 / 365) AS expenses
+FROM units u JOIN rated r ON r.amfi_code = u.amfi_code AND r.date >= u.date AND (until IS NULL OR r.date < until)
+WHERE units > 0.0005 GROUP BY 1, 2, 3
+"""

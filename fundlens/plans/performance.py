@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.operators import cleaning, metrics, ranking, returns
+from fundlens.operators.index_mix import index_mix
+from fundlens.operators.savings_plans import sip_vs_lumpsum
+from fundlens.operators.score_backtest import score_backtest, scores_by_year_end
 from fundlens.plans import inputs
 from fundlens.session import run_dir
 from fundlens.sources.tables import write_csv_report, write_table
@@ -183,3 +186,23 @@ def fund_vs_own_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
     closes = closes.groupBy("index_name", "date").agg(F.max("close_value").alias("close_value"))
     last_day = inputs.raw(spark, source_dir, "nav_history").agg(F.max("date")).first()[0]
     return returns.yearly_returns_vs_benchmark(inputs.observed_nav(spark, source_dir), closes, inputs.master(spark, source_dir), last_day)
+
+
+def sip_vs_lumpsum_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A three-year monthly plan against one purchase, per fund and start month."""
+    return sip_vs_lumpsum(inputs.observed_nav(spark, source_dir))
+
+
+def scorecard_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well the composite score of each year end predicted the next year's returns."""
+    yearly = fund_vs_own_benchmark(spark, source_dir)
+    last_day = inputs.raw(spark, source_dir, "nav_history").agg(F.max("date")).first()[0]
+    scores = scores_by_year_end(
+        daily_fund_returns(spark, source_dir), inputs.bench_returns(spark, source_dir), inputs.master(spark, source_dir), last_day.year - 1 if last_day else 0
+    )
+    return score_backtest(scores, yearly)
+
+
+def fund_style_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mix of market indices that each fund behaves like, beside its stated benchmark."""
+    return index_mix(daily_fund_returns(spark, source_dir), inputs.bench_returns(spark, source_dir), inputs.master(spark, source_dir))

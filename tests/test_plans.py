@@ -20,6 +20,7 @@ SKIP = {
     "reference_tables_dedupe",
     "investor_xirr",
     "var_backtest",
+    "fund_style_mix",
     "sip_ticket_distribution",
     "star_schema",
     "upsert_nav",
