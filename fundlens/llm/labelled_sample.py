@@ -28,8 +28,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
     truth = labels.select(F.col(id_column).alias("id"), F.col(label).cast("double").alias("label")).where("label is not null")
     chosen = truth.where(~held_out(F.col("id"))).dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(rows)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    # Only ids and sizes, at most ``rows`` of them, are put in order; the texts stay where they are.
-    sizes = texts.join(chosen, "id").groupBy("id", "label").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).alias("size"))
+    # Only ids and sizes, at most ``rows`` of them, are put in order and broadcast; the texts stay where they are.
+    sizes = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).alias("size"))
     upto = F.sum("size").over(Window.orderBy(F.xxhash64("id"), "id"))
     kept = sizes.where(F.col("size") <= LONGEST_BYTES).withColumn("upto", upto).where(F.col("upto") <= TRAINING_BYTES)
-    return texts.join(kept.select("id", "label"), "id").select("text", "label")
+    return texts.join(F.broadcast(kept.select("id", "label")), "id").select("text", "label")
