@@ -18,6 +18,7 @@ from fundlens.llm import (
     vector_search,
     whitening,
 )
+from fundlens.session import run_dir
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -40,10 +41,15 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Forty shards of nearly equal bytes; ``law`` names what they hold to."""
-    placed = sharding.shard_by_bytes(_table(spark, source_dir, "documents"), shards=40)
-    return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    """Forty shards of nearly equal bytes, written with the whole documents; ``law`` names what they hold to.
+
+    Sizes and checksums are those of the texts in the written shards.
+    """
+    written = sharding.write_shards(_table(spark, source_dir, "documents"), run_dir(spark, "document_shards"), shards=40)
+    text = F.col("text")
+    size = (F.coalesce(F.octet_length(text), F.lit(0)) + sharding.ROW_BYTES).cast("long").alias("size")
+    return written.select(
+        "doc_id", size, F.coalesce(F.crc32(text), F.lit(0)).cast("long").alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
 

@@ -99,44 +99,44 @@ def _shard(key: Column, splitters: list[int]) -> Column:
 def shard_by_bytes(
     documents: DataFrame, shards: int = 40, tolerance: float = 0.005, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Shard and slot of every document, shards having nearly equal bytes.
-
-    Returns a row for each input row: the id, ``size`` (UTF-8 bytes of the
-    text plus 16), ``text_crc32`` (unsigned; 0 for a null text), ``shard``
-    from 0 to ``shards`` - 1 and ``slot``, counted from 0 without gaps in each
-    shard.  Equal texts stay together unless a boundary has to cut their
-    group.  Rows repeated with the same id and text share a shard.  With an
-    empty table the result is empty.  Other input columns play no part.
+    """Whole documents moved into shards of nearly equal bytes.
+
+    Returns every input row with all its columns, dealt to the tasks by shard,
+    and four more: ``size`` (UTF-8 bytes of the text plus 16), ``text_crc32``
+    (unsigned; 0 for a null text), ``shard`` from 0 to ``shards`` - 1 and
+    ``slot``, counted from 0 without gaps in each shard.  Input columns named
+    like these (in any case) are replaced.  Equal texts stay together unless a
+    boundary has to cut their group.  Rows repeated with the same id and text
+    share a shard.  With an empty table the result is empty.
     """
     text, row_id = F.col(text_column).cast("string"), F.col(id_column)
-    crc = F.coalesce(F.crc32(text), F.lit(0)).cast("long")
-    keyed = materialize(
-        documents.select(row_id.alias("id"), _size(text).alias("size"), crc.alias("text_crc32"), _key(row_id, text).alias("key"))
-    )
+    keyed = materialize(documents.select(row_id.alias("id"), _size(text).alias("size"), _key(row_id, text).alias("key")))
+    splitters = find_splitters(keyed, shards, tolerance) if not keyed.isEmpty() else []
     parts = max(1, -(-keyed.count() // (shards * SLOT_ROWS)))
-    placed = keyed.withColumn("shard", _shard(F.col("key"), find_splitters(keyed, shards, tolerance) if not keyed.isEmpty() else []))
-    placed = placed.withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(parts)))
-    counts = placed.groupBy("shard", "part").agg(F.count("*").alias("rows"))
+    place = {"shard": _shard(F.col("key"), splitters), "part": F.pmod(F.xxhash64("id", F.lit(1)), F.lit(parts))}
+
+    counts = keyed.withColumns(place).groupBy("shard", "part").agg(F.count("*").alias("rows"))
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("shard", "part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
+
+    whole = documents.select(F.struct("*").alias("document"), row_id.alias("id"), _key(row_id, text).alias("key")).withColumns(place)
     within = Window.partitionBy("shard", "part").orderBy("key", "id")
-    slotted = placed.withColumn("row", F.row_number().over(within)).join(starts, ["shard", "part"])
-    return slotted.select(
-        F.col("id").alias(id_column), "size", "text_crc32", "shard", (F.col("start") + F.col("row") - 1).cast("long").alias("slot")
-    )
+    moved = whole.withColumn("row", F.row_number().over(within)).join(F.broadcast(starts), ["shard", "part"])
+    text = F.col("document")[text_column].cast("string")
+    found = {
+        "size": _size(text),
+        "text_crc32": F.coalesce(F.crc32(text), F.lit(0)).cast("long"),
+        "shard": F.col("shard"),
+        "slot": (F.col("start") + F.col("row") - 1).cast("long"),
+    }
+    kept = [F.col("document")[c].alias(c) for c in documents.columns if c.lower() not in found]
+    return moved.select(*kept, *[value.alias(name) for name, value in found.items()])
 
 
 def write_shards(
     documents: DataFrame, path: str, shards: int = 40, tolerance: float = 0.005, id_column: str = "doc_id", text_column: str = "text"
-) -> None:
-    """Write whole documents as Parquet, one folder ``shard=N`` for each shard.
-
-    Full rows are exchanged once, after the boundaries are known.  An input
-    column named like ``shard`` (in any case) is replaced.
-    """
-    text, row_id = F.col(text_column).cast("string"), F.col(id_column)
-    keyed = materialize(documents.select(_size(text).alias("size"), _key(row_id, text).alias("key")))
-    splitters = find_splitters(keyed, shards, tolerance) if not keyed.isEmpty() else []
-    parts = max(1, -(-keyed.count() // (shards * SLOT_ROWS)))
-    placed = documents.withColumn("shard", _shard(_key(row_id, text), splitters))
-    placed.repartition("shard", F.pmod(F.xxhash64(row_id), F.lit(parts))).write.partitionBy("shard").parquet(path)
+) -> DataFrame:
+    """Write the rows of :func:`shard_by_bytes` as Parquet, one folder ``shard=N`` for each shard; return them as written."""
+    placed = shard_by_bytes(documents, shards, tolerance, id_column, text_column)
+    placed.write.partitionBy("shard").parquet(path)
+    return documents.sparkSession.read.schema(placed.schema).parquet(path)

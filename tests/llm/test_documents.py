@@ -90,6 +90,14 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark, documents, texts, noth
     assert sharding.shard_by_bytes(nothing).isEmpty()
 
 
+def test_shards_hold_the_whole_documents(documents, texts, nothing, tmp_path):
+    assert [r.text for _, r in sorted(rows(sharding.shard_by_bytes(documents, shards=3)).items())] == texts
+    written = rows(sharding.write_shards(documents, f"{tmp_path}/shards", shards=3))
+    assert [(written[k].text, written[k].component_id, written[k].id) for k in range(len(texts))] == [(t, "x", "i") for t in texts]
+    assert {f"shard={r.shard}" for r in written.values()} == {f for f in os.listdir(tmp_path / "shards") if f.startswith("shard=")}
+    assert sharding.write_shards(nothing, f"{tmp_path}/none").isEmpty()
+
+
 def test_repeated_runs(spark, documents, nothing):
     found = rows(line_runs.repeated_runs(documents))
     assert (found[10].first_line, found[10].n_lines, found[10].n_words, found[10].kept_id, found[10].kept_line) == (1, 1, 60, 9, 1)
