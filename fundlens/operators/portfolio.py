@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Funds holding one stock that are paired under one join key.
+from fundlens.session import materialize
+
+#: Funds of a sub-category that are compared with each other, or with as many others, at once.
 HOLDERS_A_PART = 500
+#: Fund pairs counted by one task, on average.
+PAIRS_A_TASK = 500_000
 
 
 def _names(master: DataFrame) -> DataFrame:
@@ -86,36 +90,42 @@ def stock_crowding(holdings: DataFrame) -> DataFrame:
 def fund_pair_overlap(holdings: DataFrame, master: DataFrame) -> DataFrame:
     """Overlap of every two funds of one sub-category that share a stock.
 
-    The self-join is keyed by (date, sub-category, stock), so it only pairs
-    funds that actually share a stock; each joined row is one common stock
-    of one output pair.  The holders of a widely held stock are dealt to
-    parts of about ``HOLDERS_A_PART`` funds, each a join key of its own.
+    The funds of each date and sub-category are dealt to parts of about
+    ``HOLDERS_A_PART``, and a task gets all holdings of two parts.  It lists
+    the holders of every stock and adds up their pairs itself, so only
+    holdings are shuffled: once for each part, never once for each pair.
     """
     subcat = master.select("amfi_code", "sub_category").distinct().where(F.col("sub_category").isNotNull())
-    w = stock_weights(holdings).join(subcat, "amfi_code").select(
-        "portfolio_date", "sub_category", "stock_symbol", "amfi_code", "weight_pct"
-    )
-    stock = ["portfolio_date", "sub_category", "stock_symbol"]
-    parts = w.groupBy(*stock).agg(F.ceil(F.count("*") / HOLDERS_A_PART).cast("int").alias("parts"))
-    w = w.join(parts, stock)
-    a = w.withColumn("part", F.pmod(F.xxhash64("amfi_code"), F.col("parts")).cast("int")).alias("a")
-    b = w.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("b")
-    pairs = a.join(
-        b,
-        (F.col("a.portfolio_date") == F.col("b.portfolio_date"))
-        & (F.col("a.sub_category") == F.col("b.sub_category"))
-        & (F.col("a.stock_symbol") == F.col("b.stock_symbol"))
-        & (F.col("a.part") == F.col("b.part"))
-        & (F.col("a.amfi_code") < F.col("b.amfi_code")),
-    )
-    return pairs.groupBy(
-        F.col("a.portfolio_date").alias("portfolio_date"),
-        F.col("a.amfi_code").alias("fund_a"),
-        F.col("b.amfi_code").alias("fund_b"),
+    w = materialize(
+        stock_weights(holdings).join(subcat, "amfi_code").select("portfolio_date", "sub_category", "stock_symbol", "amfi_code", "weight_pct")
+    )
+    group = ["portfolio_date", "sub_category"]
+    funds = w.groupBy(*group).agg(F.count_distinct("amfi_code").alias("funds"))
+    pairs = funds.agg(F.sum(F.col("funds") * F.col("funds") / 2)).first()[0] or 0
+    parts = funds.select(*group, F.ceil(F.col("funds") / HOLDERS_A_PART).cast("int").alias("parts"))
+
+    part = F.pmod(F.xxhash64("amfi_code"), F.col("parts")).cast("int")
+    dealt = w.join(parts, group).withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    keys = [*group, "low", "high"]
+    dealt = dealt.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    dealt = dealt.select(*keys, "part", "stock_symbol", "amfi_code", "weight_pct").repartition(int(pairs // PAIRS_A_TASK) + 1, *keys)
+
+    holder = F.struct("amfi_code", "weight_pct")
+    holders = dealt.groupBy(*keys, "stock_symbol").agg(
+        F.collect_list(F.when(F.col("part") == F.col("low"), holder)).alias("lows"),
+        F.collect_list(F.when(F.col("part") == F.col("high"), holder)).alias("highs"),
+    )
+    common = holders.select(*keys, F.explode("lows").alias("a"), "highs").select(*keys, "a", F.explode("highs").alias("b"))
+    common = common.where((F.col("low") < F.col("high")) | (F.col("a.amfi_code") < F.col("b.amfi_code")))
+    overlap = common.groupBy(
+        *keys,
+        F.least("a.amfi_code", "b.amfi_code").alias("fund_a"),
+        F.greatest("a.amfi_code", "b.amfi_code").alias("fund_b"),
     ).agg(
         F.count(F.lit(1)).alias("common_stocks"),
-        F.sum(F.least(F.col("a.weight_pct"), F.col("b.weight_pct"))).alias("overlap_pct"),
+        F.sum(F.least("a.weight_pct", "b.weight_pct")).alias("overlap_pct"),
     )
+    return overlap.select("portfolio_date", "fund_a", "fund_b", "common_stocks", "overlap_pct")
 
 
 def sector_weight_drift(holdings: DataFrame) -> DataFrame:

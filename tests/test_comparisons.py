@@ -124,6 +124,9 @@ def test_widely_held_stocks_are_paired_in_parts(spark, monkeypatch):
     whole = sorted(map(tuple, portfolio.fund_pair_overlap(holdings, master).collect()))
     monkeypatch.setattr(portfolio, "HOLDERS_A_PART", 4)
     assert len(whole) == 435 and sorted(map(tuple, portfolio.fund_pair_overlap(holdings, master).collect())) == whole
+    plan = portfolio.fund_pair_overlap(holdings, master)._jdf.queryExecution().executedPlan().toString()
+    # Pairs are made after the last exchange of holdings and never shuffled.
+    assert "explode(highs" in plan and "Exchange" not in plan[: plan.index("explode(highs")]
 
 
 def test_sector_exposure_by_hand(spark):
