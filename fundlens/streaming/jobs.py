@@ -6,12 +6,8 @@ newly landed files: state and progress resume from the checkpoint.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fundlens.operators.cleaning import clean_transaction_rows
 from fundlens.session import run_dir
@@ -174,76 +170,20 @@ def nav_payload_stream_merge(
 
 # ------------------------------------------------------------ SIP lapses
 
-SIP_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("days", T.ArrayType(T.IntegerType())),
-        T.StructField("ids", T.ArrayType(T.LongType())),
-    ]
-)
+def _lapses(sips: DataFrame) -> DataFrame:
+    """Alerts of each investor, from the set of their SIPs (date and id).
 
-SIP_ALERT_CHANGES = T.StructType(
-    [
-        T.StructField("transaction_id", T.LongType()),
-        T.StructField("investor_id", T.LongType()),
-        T.StructField("transaction_date", T.DateType()),
-        T.StructField("gap_days", T.IntegerType()),
-        T.StructField("is_alert", T.BooleanType()),
-    ]
-)
-
-def _sorted_gaps(days: np.ndarray) -> np.ndarray:
-    """Gap to the previous SIP for days already in (day, id) order (NaN first)."""
-    gaps = np.full(days.shape, np.nan)
-    gaps[1:] = np.diff(days)
-    return gaps
-
-
-def _update_sip_state(key, batches, state):
-    """Merge an investor's new SIP rows into its state and emit changed gaps.
-
-    The state holds the investor's SIP days and ids sorted by (day, id).
-    Only rows that are new or whose gap changed (the successor of a late
-    row) are emitted, so a batch emits O(new rows), not the history.
+    An id sent again counts once, with its earliest date.
     """
-    (investor_id,) = key
-    if state.exists:
-        old_days, old_ids = (np.asarray(a, dtype=np.int64) for a in state.get)
-    else:
-        old_days = old_ids = np.empty(0, dtype=np.int64)
-    new = pd.concat(list(batches), ignore_index=True)
-    new_ids = new["transaction_id"].to_numpy(dtype=np.int64)
-    new_days = new["day"].to_numpy(dtype=np.int64)
-    new_ids, first = np.unique(new_ids, return_index=True)
-    new_days = new_days[first]
-    fresh = ~np.isin(new_ids, old_ids)
-    days = np.concatenate([old_days, new_days[fresh]])
-    ids = np.concatenate([old_ids, new_ids[fresh]])
-    order = np.lexsort((ids, days))
-    days, ids = days[order], ids[order]
-    gaps = _sorted_gaps(days)
-    state.update((days.tolist(), ids.tolist()))
-    old_gap = dict(zip(old_ids.tolist(), _sorted_gaps(old_days).tolist()))
-    changed = np.fromiter(
-        (
-            tid not in old_gap or not (g == old_gap[tid] or (np.isnan(g) and np.isnan(old_gap[tid])))
-            for tid, g in zip(ids.tolist(), gaps.tolist())
-        ),
-        dtype=bool,
-        count=len(ids),
-    )
-    if not changed.any():
-        return
-    g = gaps[changed]
-    missing = np.isnan(g)
-    yield pd.DataFrame(
-        {
-            "transaction_id": ids[changed],
-            "investor_id": np.full(int(changed.sum()), investor_id, dtype=np.int64),
-            "transaction_date": days[changed].astype("datetime64[D]"),
-            "gap_days": pd.arrays.IntegerArray(np.where(missing, 0, g).astype(np.int32), missing),
-            "is_alert": ~missing & (g > SIP_LAPSE_DAYS),
-        }
+    ordered = sips.select("investor_id", F.array_sort("sips").alias("sips"))
+    first_of_id = F.expr("filter(sips, (s, i) -> array_position(sips.transaction_id, s.transaction_id) = i + 1)")
+    repeats = F.size(F.array_distinct("sips.transaction_id")) < F.size("sips")
+    once = ordered.select("investor_id", F.when(repeats, first_of_id).otherwise(F.col("sips")).alias("sips"))
+    gaps = F.expr(
+        "transform(sips, (s, i) -> struct(s.transaction_id, s.transaction_date, "
+        "datediff(s.transaction_date, get(sips, i - 1).transaction_date) AS gap_days))"
     )
+    return once.select("investor_id", F.filter(gaps, lambda s: s["gap_days"] > SIP_LAPSE_DAYS).alias("alerts"))
 
 
 def sip_lapse_alert_stream(
@@ -256,31 +196,20 @@ def sip_lapse_alert_stream(
 ) -> DataFrame:
     """Alerts for SIPs more than 35 days after the investor's previous SIP.
 
-    Per-investor state holds the investor's SIP days and ids; a late row
-    re-evaluates its successor, which withdraws or raises that alert.  The
-    sink logs every change per transaction id; the alert table is each id's
-    latest change where it is an alert.
+    Per-investor state holds the investor's SIP dates and ids.  A batch logs
+    all current alerts of every investor it has rows of, so a late row
+    withdraws or raises alerts; the alert table is each investor's latest
+    entry.
     """
     use_rocksdb_state(spark)
     out, ckpt = _dirs(spark, "sip_lapse_alert_stream", output_dir, checkpoint_dir)
     sips = (
         _transactions(spark, source, max_files_per_trigger)
         .where((F.col("transaction_type") == "SIP") & F.col("transaction_date").isNotNull())
-        .select(
-            "investor_id",
-            "transaction_id",
-            F.datediff("transaction_date", F.lit("1970-01-01").cast("date")).alias("day"),
-        )
-    )
-    changes = sips.groupBy("investor_id").applyInPandasWithState(
-        _update_sip_state,
-        SIP_ALERT_CHANGES,
-        SIP_STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.NoTimeout,
     )
+    sips = sips.groupBy("investor_id").agg(F.collect_set(F.struct("transaction_date", "transaction_id")).alias("sips"))
     query = (
-        changes.writeStream.outputMode("update")
+        _lapses(sips).writeStream.outputMode("update")
         .option("checkpointLocation", ckpt)
         .foreachBatch(batch_writer(out))
         .trigger(availableNow=True)
@@ -288,6 +217,6 @@ def sip_lapse_alert_stream(
     )
     run_to_end(query)
     if compact:
-        compact_change_log(spark, out, ["transaction_id"])
-    latest = read_latest(spark, out, ["transaction_id"])
-    return latest.where("is_alert").select("transaction_id", "investor_id", "transaction_date", "gap_days")
+        compact_change_log(spark, out, ["investor_id"])
+    latest = read_latest(spark, out, ["investor_id"])
+    return latest.select("investor_id", F.inline("alerts")).select("transaction_id", "investor_id", "transaction_date", "gap_days")

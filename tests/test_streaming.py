@@ -119,3 +119,15 @@ def test_daily_flows_count_rows_that_are_years_late(spark):
     assert sorted((str(r.transaction_date), r.inflow, r.transactions) for r in found.collect()) == [
         ("2019-01-01", 20.0, 2), ("2024-06-01", 10.0, 1), ("2024-06-02", 10.0, 1)
     ]
+
+
+def test_lapse_alerts_are_logged_once_for_each_investor_and_batch(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    landing, out, ckpt = (os.path.join(work, d) for d in ("landing", "out", "ckpt"))
+    row = {"amfi_code": 5, "transaction_type": "sip", "amount_inr": "10", "units": 1.0, "state": "Goa", "kyc_status": "yes", "age_group": None}
+    sips = [(1, 1, "2024-01-01"), (2, 1, "2024-03-01"), (3, 2, "2024-01-01"), (4, 1, "2024-06-01")], [(5, 1, "2024-02-01"), (4, 1, "2024-06-01")]
+    os.makedirs(landing)
+    _land([pa.Table.from_pylist([row | {"transaction_id": t, "investor_id": i, "transaction_date": d} for t, i, d in part], schema=TRANSACTIONS) for part in sips], landing, 0)
+    found = jobs.sip_lapse_alert_stream(spark, landing, out, ckpt, max_files_per_trigger=1)
+    assert [(r.transaction_id, r.investor_id, str(r.transaction_date), r.gap_days) for r in found.collect()] == [(4, 1, "2024-06-01", 92)]
+    assert sorted(r.investor_id for r in spark.read.parquet(out).collect()) == [1, 1, 2]
