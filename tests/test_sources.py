@@ -61,3 +61,9 @@ def test_payload_bodies_are_read_strictly(spark):
     frame = frame.selectExpr("scheme_code", "'fund' as label", "timestamp '2024-02-02 00:00:00' as fetched_at", "body")
     found = sorted((r.scheme_code, r.nav or 0) for r in flatten_nav_payload(frame).collect())
     assert found == [("0", 10.5), ("2", 0), ("2", 0), ("2", 100.0)]
+
+
+def test_long_reports_are_split_into_several_files(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("fundlens.sources.tables.ROWS_A_CSV_FILE", 4)
+    back = write_csv_report(spark.range(10).coalesce(1), f"{tmp_path}/report")
+    assert len(back.inputFiles()) == 3 and sorted(r.id for r in back.collect()) == list(range(10))
