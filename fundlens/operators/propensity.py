@@ -36,12 +36,14 @@ def instalment_features(txns: DataFrame, lapse_days: int = LAPSE_DAYS) -> DataFr
     tables whose windows see one row per month, so an investor with a very
     large share of all SIPs is still spread over many tasks.
     """
-    sips = txns.where((F.col("transaction_type") == "SIP") & F.col("transaction_date").isNotNull()).select(
-        "investor_id",
-        "transaction_id",
-        "transaction_date",
-        "amount",
-        F.trunc("transaction_date", "month").alias("_m"),
+    sips = materialize(
+        txns.where((F.col("transaction_type") == "SIP") & F.col("transaction_date").isNotNull()).select(
+            "investor_id",
+            "transaction_id",
+            "transaction_date",
+            "amount",
+            F.trunc("transaction_date", "month").alias("_m"),
+        )
     )
     last_day = sips.agg(F.max("transaction_date")).first()[0]
     order = F.struct("transaction_date", "transaction_id")

@@ -16,4 +16,4 @@ def fund_style_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sip_lapse_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probability that each active SIP investor misses the next instalment."""
-    return lapse_propensity(inputs.transactions(spark, source_dir))
+    return lapse_propensity(inputs.transactions(spark, source_dir, "investor_id", "transaction_date", "transaction_type"))

@@ -1,5 +1,7 @@
 """Style clusters are a k-means fixed point; lapse scores beat chance on held-out data."""
 
+import importlib
+
 import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -59,3 +61,9 @@ def test_instalment_features_match_a_per_investor_recomputation(spark, odd_dir):
     assert np.allclose(joined["prev_gap"].fillna(0), joined["prev_gap_got"])
     assert np.allclose(joined["mean_gap"].fillna(0), joined["mean_gap_got"])
     assert np.allclose(joined["sd"].fillna(0), joined["gap_sd"], atol=1e-6)
+
+
+def test_lapse_model_shuffles_only_the_columns_it_needs(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("fundlens.plans.models.lapse_propensity", lambda txns: txns)
+    found = importlib.import_module("fundlens.plans.models").sip_lapse_propensity(spark, odd_dir)
+    assert set(found.columns) == {"transaction_id", "investor_id", "transaction_date", "transaction_type", "amount"}
