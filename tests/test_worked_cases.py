@@ -196,6 +196,7 @@ def test_nav_upsert_is_a_no_op_when_repeated(spark):
         [(1, D(2024, 1, 2), 12.0), (1, D(2024, 1, 3), 13.0)], "amfi_code bigint, date date, nav double"
     )
     once = upsert_nav(target, source)
+    assert "Join" not in once._jdf.queryExecution().executedPlan().toString()  # merged without sorting either side
     twice = upsert_nav(once, source)
     assert sorted(once.collect()) == sorted(twice.collect())
     other = upsert_nav(once, source.where("nav = 13"))
