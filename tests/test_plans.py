@@ -3,6 +3,7 @@
 import importlib
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 MODULES = ["quality", "warehouse", "performance", "investors", "portfolio", "trends", "payloads", "cleaning"]
 # Jobs that write before returning, and jobs that are Python by design.
@@ -101,3 +102,26 @@ def test_fund_metrics_share_one_shuffle_by_fund(spark, odd_dir):
     # The alignment window, running peak and metric aggregation reuse the
     # partitioning by fund: one exchange on amfi_code for the fund side.
     assert plan.count("hashpartitioning(amfi_code") <= 3
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """Plans of the transaction tables that jobs write."""
+    plans = []
+    write = DataFrameWriter.parquet
+
+    def noting(writer, *args, **options):
+        if "kyc_status" in writer._df.columns:
+            plans.append(_plan(writer._df))
+        return write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans
+
+
+def test_cleaned_transactions_are_not_held_in_a_hash_table(spark, odd_dir, written):
+    from fundlens.plans.cleaning import transactions_clean
+
+    transactions_clean(spark, odd_dir)
+    assert len(written) == 1 and "HashAggregate" not in written[0]
+    assert written[0].count("Exchange") == 1

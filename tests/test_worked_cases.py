@@ -37,6 +37,15 @@ def test_observed_nav_drops_invalid_and_keeps_highest(spark):
     assert [(r.amfi_code, r.date, r.nav) for r in out] == [(1, day, 10.0)]
 
 
+def test_long_table_keeps_each_distinct_row_once(spark):
+    nan = float("nan")
+    rows = [(1, "a", nan), (1, "a", nan), (1, "a", None), (1, None, None), (1, None, None), (None, "b", 2.0), (None, "b", 2.0), (2, "b", 2.0)]
+    table = spark.createDataFrame(rows, "id bigint, name string, units double")
+    found = cleaning.dedupe_long_table(table, "id")
+    assert found.columns == table.columns
+    assert sorted(map(str, found.collect())) == sorted(map(str, table.distinct().collect()))
+
+
 def test_fill_calendar_and_returns_over_a_weekend(spark):
     fri, mon = D(2024, 1, 5), D(2024, 1, 8)
     filled = cleaning.clean_nav_history(nav_df(spark, [(1, fri, 100.0), (1, mon, 110.0)]))
