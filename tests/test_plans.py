@@ -125,3 +125,10 @@ def test_cleaned_transactions_are_not_held_in_a_hash_table(spark, odd_dir, writt
     transactions_clean(spark, odd_dir)
     assert len(written) == 1 and "HashAggregate" not in written[0]
     assert written[0].count("Exchange") == 1
+
+
+def test_house_flows_aggregate_by_investor_once(spark, odd_dir):
+    from fundlens.plans.investors import fund_house_monthly_flows
+
+    aggregates = [line for line in _plan(fund_house_monthly_flows(spark, odd_dir)).splitlines() if "HashAggregate(" in line]
+    assert sum("investor_id" in line for line in aggregates) == 2  # before and after the shuffle
