@@ -21,6 +21,7 @@ from fundlens.operators.cleaning import (
     clean_scheme_performance,
     clean_transactions,
     conform_to_schema,
+    dedupe_long_table,
     dedupe_rows,
     normalize_columns,
 )
@@ -67,7 +68,8 @@ def load_csv(
     once, and transactions need a positive amount.  ``nav_id`` and ``aum_id``
     follow from fund and date.  The mode ``append`` adds to the rows already there.
     """
-    rows = dedupe_rows(normalize_columns(read_csv_dataset(spark, csv_path, infer=False), aliases))
+    rows = normalize_columns(read_csv_dataset(spark, csv_path, infer=False), aliases)
+    rows = dedupe_long_table(rows, *rows.columns)
     rows = rows.withColumns({c: read(F.col(c)) for c, read in READ_AS.items() if c in rows.columns})
     rows = conform_to_schema(rows, T.StructType.fromDDL(TABLES[table]), REQUIRED[table])
     if table == "fact_transactions":

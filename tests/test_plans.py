@@ -127,6 +127,15 @@ def test_cleaned_transactions_are_not_held_in_a_hash_table(spark, odd_dir, writt
     assert written[0].count("Exchange") == 1
 
 
+def test_csv_load_holds_no_rows_in_a_hash_table(spark, odd_dir, tmp_path, written):
+    from fundlens.plans.csv_load import load_csv
+    from fundlens.sources.tables import read_raw, write_csv_report
+
+    write_csv_report(read_raw(spark, odd_dir, "investor_transactions"), f"{tmp_path}/export")
+    load_csv(spark, f"{tmp_path}/export", "fact_transactions", f"{tmp_path}/warehouse")
+    assert len(written) == 1 and "HashAggregate" not in written[0]
+
+
 def test_house_flows_aggregate_by_investor_once(spark, odd_dir):
     from fundlens.plans.investors import fund_house_monthly_flows
 
