@@ -15,10 +15,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.operators.cleaning import clean_transaction_rows, dedupe_rows
+from fundlens.operators.cleaning import clean_transaction_rows, dedupe_long_table
 from fundlens.plans import inputs
 from fundlens.session import run_dir, table_exists
 
@@ -53,10 +53,19 @@ def last_loaded_id(spark: SparkSession, table_path: str) -> int | None:
     return spark.read.schema(LOG_SCHEMA).parquet(_log_path(table_path)).where("event = 'loaded'").agg(F.max("last_id")).first()[0]
 
 
+def _by_year(rows: DataFrame) -> DataFrameWriter:
+    """Writer of the year partitions.
+
+    It sorts a task's rows by year, so they are dealt anew: one split of the
+    compressed files can hold millions.
+    """
+    return rows.repartition(*rows.columns).write.partitionBy("year")
+
+
 def _swap_in(spark: SparkSession, table_path: str, staged: str) -> None:
     """Replace the staged year partitions; a year that lost its last row becomes empty."""
     rows = spark.read.parquet(f"{staged}/rows")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(table_path)
+    _by_year(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table_path)
     emptied = spark.read.parquet(f"{staged}/years").join(rows.select("year").distinct(), F.expr("touched <=> year"), "left_anti")
     for (year,) in emptied.collect():  # a few calendar years
         folder = "__HIVE_DEFAULT_PARTITION__" if year is None else year
@@ -94,7 +103,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> None
     batch.select(*FACT_COLUMNS, F.year("transaction_date").alias("year")).write.parquet(f"{staged}/batch")
     rows = spark.read.parquet(f"{staged}/batch")
     if not table_exists(spark, table_path):
-        rows.write.mode("overwrite").partitionBy("year").parquet(table_path)
+        _by_year(rows).mode("overwrite").parquet(table_path)
         return
     low, high = rows.agg(F.min("transaction_id"), F.max("transaction_id")).first()
     if low is None:
@@ -103,7 +112,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> None
     ids = rows.select("transaction_id").distinct()
     known = table.where(F.col("transaction_id").between(low, high)).join(ids, "transaction_id", "left_semi").select("year").distinct()
     if known.isEmpty():
-        rows.write.mode("append").partitionBy("year").parquet(table_path)
+        _by_year(rows).mode("append").parquet(table_path)
         return
     known.union(rows.select("year")).distinct().withColumnRenamed("year", "touched").write.parquet(f"{staged}/years")
     years = spark.read.parquet(f"{staged}/years")
@@ -124,7 +133,7 @@ def load_new_transactions(spark: SparkSession, raw_txns: DataFrame, table_path:
     newest = new.agg(F.max("transaction_id")).first()[0]
     if newest is not None:
         new = new.where(F.col("transaction_id") <= newest)
-        upsert_batch(spark, clean_transaction_rows(dedupe_rows(new)), table_path)
+        upsert_batch(spark, clean_transaction_rows(dedupe_long_table(new, "transaction_id")), table_path)
         _write_log(spark, table_path, "loaded", last_id=newest)
     elif last is None:  # nothing has arrived yet, and there is no table
         return clean_transaction_rows(new).select(*FACT_COLUMNS)

@@ -127,6 +127,13 @@ def test_cleaned_transactions_are_not_held_in_a_hash_table(spark, odd_dir, writt
     assert written[0].count("Exchange") == 1
 
 
+def test_incremental_load_deals_rows_before_it_sorts_them_by_year(spark, odd_dir, written):
+    from fundlens.plans.incremental import transactions_incremental_upsert
+
+    transactions_incremental_upsert(spark, odd_dir)
+    assert len(written) == 2 and all("Exchange" in plan and "HashAggregate" not in plan for plan in written)
+
+
 def test_csv_load_holds_no_rows_in_a_hash_table(spark, odd_dir, tmp_path, written):
     from fundlens.plans.csv_load import load_csv
     from fundlens.sources.tables import read_raw, write_csv_report
