@@ -30,7 +30,8 @@ def sector_exposure(held: DataFrame, holdings: DataFrame) -> DataFrame:
 
     found = F.coalesce("sectors", F.array().cast(sectors.schema["sectors"].dataType))
     rest = F.aggregate(found, F.lit(100.0), lambda left, s: left - s["weight"])
-    parts = held.join(sectors, "amfi_code", "left").select(
+    # Dealt anew, the sums by sector aren't held beside those of the positions.
+    parts = held.repartition("amfi_code", "investor_id").join(sectors, "amfi_code", "left").select(
         "investor_id", "value", F.inline(F.concat(found, F.array(F.struct(F.lit(None).cast("string").alias("sector"), rest.alias("weight")))))
     )
     exposure = parts.groupBy("investor_id", "sector").agg(F.sum(F.col("value") * F.col("weight") / 100).alias("exposure"))

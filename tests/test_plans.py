@@ -148,3 +148,10 @@ def test_house_flows_aggregate_by_investor_once(spark, odd_dir):
 
     aggregates = [line for line in _plan(fund_house_monthly_flows(spark, odd_dir)).splitlines() if "HashAggregate(" in line]
     assert sum("investor_id" in line for line in aggregates) == 2  # before and after the shuffle
+
+
+def test_sector_sums_are_not_held_beside_positions(spark, odd_dir):
+    from fundlens.plans.investors import investor_sector_exposure
+
+    plan = _plan(investor_sector_exposure(spark, odd_dir))
+    assert "hashpartitioning(amfi_code" in next(line for line in plan.splitlines() if "REPARTITION_BY_COL" in line)
