@@ -127,6 +127,13 @@ def test_cleaned_transactions_are_not_held_in_a_hash_table(spark, odd_dir, writt
     assert written[0].count("Exchange") == 1
 
 
+def test_refresh_holds_no_transactions_in_a_hash_table(spark, odd_dir, written):
+    from fundlens.plans.warehouse import warehouse_full_refresh
+
+    warehouse_full_refresh(spark, odd_dir)
+    assert len(written) == 2 and not any("HashAggregate" in plan for plan in written)
+
+
 def test_incremental_load_deals_rows_before_it_sorts_them_by_year(spark, odd_dir, written):
     from fundlens.plans.incremental import transactions_incremental_upsert
 
