@@ -134,6 +134,14 @@ def test_refresh_holds_no_transactions_in_a_hash_table(spark, odd_dir, written):
     assert len(written) == 2 and not any("HashAggregate" in plan for plan in written)
 
 
+def test_cleaned_navs_are_sorted_once_and_not_held_in_a_hash_table(spark, odd_dir):
+    from fundlens.plans.inputs import filled_nav
+
+    plan = _plan(filled_nav(spark, odd_dir))
+    assert "HashAggregate" not in plan
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+
+
 def test_incremental_load_deals_rows_before_it_sorts_them_by_year(spark, odd_dir, written):
     from fundlens.plans.incremental import transactions_incremental_upsert
 
